@@ -137,6 +137,10 @@ class Rules:
             self._index = InForce(active, bucket=self.bucket, group="r_shape")
         return self._index
 
+    def release(self) -> None:
+        if self._index is not None:
+            self._index.release()
+
     def probes(self) -> list[Column]:
         return reading_probes(self.index().groups)
 

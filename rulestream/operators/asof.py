@@ -72,6 +72,10 @@ class InForce:
         self.groups = {r["g"] for r in stats}
         self.columns = [c for c in versions.columns]
 
+    def release(self) -> None:
+        """Drop the cached version side."""
+        self.side.unpersist()
+
     def _range(self) -> Column:
         vf, vt, at = F.col(self.valid_from), F.col(self.valid_to), F.col(_AT)
         return (vf.isNull() | (vf <= at)) & (vt.isNull() | (at < vt))

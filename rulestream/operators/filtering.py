@@ -80,6 +80,13 @@ class Filters:
         cur, n = self._current
         return broadcast_if_small(cur, n)
 
+    def release(self) -> None:
+        """Drop cached join sides (for long-running jobs that rebuild them)."""
+        if self._index is not None:
+            self._index.release()
+        if self._current is not None:
+            self._current[0].unpersist()
+
     # -- verdicts
     def passing(self, metrics: DataFrame, mode: str = "as_of") -> DataFrame:
         return self._judge(metrics, mode, "left_anti")

@@ -60,7 +60,8 @@ def replay_alerting_snapshot(
 def outside_ten_percent(value: Column, threshold: Column) -> Column:
     """Example custom check: the average lies outside threshold +- 10%."""
     band = F.abs(threshold) * 0.1
-    return (value < threshold - band) | (value > threshold + band)
+    numbers = ~F.isnan(value) & ~F.isnan(threshold)
+    return numbers & ((value < threshold - band) | (value > threshold + band))
 
 
 def alerts_with_custom_check(

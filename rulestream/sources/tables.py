@@ -80,10 +80,20 @@ def read_table(
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if _is_file(spark, path):
+            # A file stream watches a folder: watch the table's folder, this file only.
+            return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as parquet at ``path``, replacing what a previous attempt left."""
     writer = df.write.mode("overwrite")
