@@ -5,13 +5,18 @@ Spark has no as-of join, and a plain equi join on the identity with a range
 condition makes every fact probe every version of its key. Instead each
 version is exploded over the fixed time buckets it touches (one day by
 default) and joined on ``(key, bucket)`` with the range as a residual, so a
-fact only meets the versions of its own bucket. Versions with an open bound,
-or spanning more than ``max_span`` buckets, go to bucket -1 and every fact
-probes that bucket too: there are at most a few such versions per key.
+fact only meets the versions of its own bucket.
+
+Buckets are clamped to the span in which versions change: one bucket before
+the first change and one after the last. Open bounds reach those edge
+buckets, and a fact outside the span is moved to the edge bucket on its side,
+where exactly the versions still in force there wait. A version spanning more
+than ``max_span`` buckets goes to one extra bucket (-1) that every fact also
+probes, so the explosion stays bounded.
 
 A fact may look up several keys (``probes``), for example one per shape of a
 rule's scope. An inner join explodes the probes and runs as one equi join; an
-anti join chains one anti join per probe and bucket kind, all in one pipeline.
+anti join chains one anti join per probe, all in one pipeline.
 
 The version side is counted once and broadcast only under the configured row
 bound; beyond it the joins shuffle on ``(key, bucket)`` and adaptive execution
@@ -57,9 +62,15 @@ class InForce:
         vf, vt = F.col(valid_from), F.col(valid_to)
         start = F.floor(F.unix_micros(vf) / b)
         end = F.floor((F.unix_micros(vt) - 1) / b)
-        bucketed = vf.isNotNull() & vt.isNotNull() & (end - start + 1 <= max_span)
-        buckets = F.when(bucketed, F.sequence(start, end)).otherwise(F.array(F.lit(FLAT).cast("long")))
         live = versions.where(vf.isNull() | vt.isNull() | (vf < vt))
+        span = live.agg(F.min(start).alias("lo"), F.max(F.greatest(start, end)).alias("hi")).first()
+        self.lo = (span["lo"] if span["lo"] is not None else 0) - 1
+        self.hi = (span["hi"] if span["hi"] is not None else 0) + 1
+        s_b = F.coalesce(start, F.lit(self.lo))
+        e_b = F.coalesce(end, F.lit(self.hi))
+        buckets = F.when(e_b - s_b + 1 <= max_span, F.sequence(s_b, e_b)).otherwise(
+            F.array(F.lit(FLAT).cast("long"))
+        )
         self.side = pin(live.withColumn(_VB, F.explode(buckets)))
         gcol = F.col(group) if group else F.lit(None).cast("string")
         stats = (
@@ -98,9 +109,9 @@ class InForce:
         with no match) or ``left_semi`` (facts with a match, once each).
         """
         fact_cols = facts.columns
-        fb = facts.withColumn(_AT, at).withColumn(
-            _FB, F.floor(F.unix_micros(F.col(_AT)) / F.lit(self.bucket_us))
-        )
+        bucket = F.floor(F.unix_micros(F.col(_AT)) / F.lit(self.bucket_us))
+        clamped = F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi))
+        fb = facts.withColumn(_AT, at).withColumn(_FB, clamped)
         extra = [condition] if condition is not None else []
         side = self.side.withColumn(_VKEY, key)
         if how == "inner":
