@@ -214,6 +214,58 @@ def current(changes: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     return latest_per_identity(changes, identity).where("is_active")
 
 
+HOUR_MICROS = 3_600_000_000
+
+
+def neighbour(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    bucket: Column,
+    values: list[str],
+    direction: str,
+    prefix: str,
+) -> DataFrame:
+    """Adds ``prefix + value`` for each of ``values``: the value of the next
+    (``direction="next"``) or previous (``"prev"``) row of the same ``keys`` in
+    ``order``; NULL at the end.
+
+    ``bucket`` must not decrease along ``order`` (for example the hour of
+    ``ts`` when ordering by ``(ts, seq)``). Rows are ordered only within a
+    ``(keys, bucket)`` group, so a key with a huge share of the rows is spread
+    over many tasks; a small table of each group's first and last row links
+    neighbouring groups.
+    """
+    b = "_nb_bucket"
+    data = df.withColumn(b, bucket)
+    inner = Window.partitionBy(*keys, b).orderBy(*order)
+    fn = F.lead if direction == "next" else F.lag
+    edge_fn = F.min_by if direction == "next" else F.max_by
+    row = F.struct(*[F.col(c) for c in values])
+    ordering = F.struct(*[F.col(c) for c in order])
+    data = data.withColumn("_nb_row", fn(row, 1).over(inner)).withColumn(
+        "_nb_edge", fn(F.lit(1), 1).over(inner).isNull()
+    )
+    edges = data.groupBy(*keys, b).agg(edge_fn(row, ordering).alias("_nb_first"))
+    across = Window.partitionBy(*keys).orderBy(b)
+    edges = edges.withColumn("_nb_other", fn("_nb_first", 1).over(across)).select(
+        *[F.col(k).alias("_nb_k_" + k) for k in keys], F.col(b).alias("_nb_kb"), "_nb_other"
+    )
+    cond = F.col(b) == F.col("_nb_kb")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col("_nb_k_" + k))
+    joined = data.join(edges, cond, "left")
+    picked = F.when(F.col("_nb_edge"), F.col("_nb_other")).otherwise(F.col("_nb_row"))
+    out = joined.withColumn("_nb_pick", picked)
+    for v in values:
+        out = out.withColumn(prefix + v, F.col("_nb_pick." + v))
+    return out.drop(b, "_nb_row", "_nb_edge", "_nb_kb", "_nb_other", "_nb_pick", *["_nb_k_" + k for k in keys])
+
+
+def _hour(ts: str = "ts") -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS))
+
+
 def versions(changes: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     """Every change as a version ``[valid_from, valid_to)`` in event time.
 
@@ -221,8 +273,10 @@ def versions(changes: DataFrame, identity: tuple[str, ...]) -> DataFrame:
     change's ``ts`` (NULL for the last). Deletes stay, as versions in which the
     identity is absent.
     """
-    w = Window.partitionBy(*identity).orderBy("ts", "seq")
-    return changes.withColumn("valid_from", F.col("ts")).withColumn("valid_to", F.lead("ts").over(w))
+    nxt = neighbour(changes, list(identity), ["ts", "seq"], _hour("ts"), ["ts"], "next", "_next_")
+    return nxt.withColumn("valid_from", F.col("ts")).withColumnRenamed("_next_ts", "valid_to").select(
+        *changes.columns, "valid_from", "valid_to"
+    )
 
 
 def with_alert_key(df: DataFrame) -> DataFrame:
@@ -232,20 +286,28 @@ def with_alert_key(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- audits
 
 
+SEQ_BUCKET = 1_000_000
+
+
+def _previous(valid: DataFrame, identity: tuple[str, ...], values: list[str]) -> DataFrame:
+    bucket = F.floor(F.col("seq") / F.lit(SEQ_BUCKET))
+    return neighbour(valid, list(identity), ["seq"], bucket, values, "prev", "_prev_")
+
+
 def ineffective_filter_changes(valid: DataFrame) -> DataFrame:
     """Changes that changed nothing, replayed per identity in ``seq`` order."""
-    w = Window.partitionBy(*FILTER_IDENTITY).orderBy("seq")
-    prev_active = F.lag("is_active").over(w)
+    prev = _previous(valid, FILTER_IDENTITY, ["is_active", "filter_type", "operator", "operand"])
+    prev_active = F.col("_prev_is_active")
     same = (
-        F.lag("filter_type").over(w).eqNullSafe(F.col("filter_type"))
-        & F.lag("operator").over(w).eqNullSafe(F.col("operator"))
-        & F.lag("operand").over(w).eqNullSafe(F.col("operand"))
+        F.col("_prev_filter_type").eqNullSafe(F.col("filter_type"))
+        & F.col("_prev_operator").eqNullSafe(F.col("operator"))
+        & F.col("_prev_operand").eqNullSafe(F.col("operand"))
     )
     kind = (
         F.when(~F.col("is_active") & F.coalesce(~prev_active, F.lit(True)), "unknown_delete")
         .when(F.col("is_active") & F.coalesce(prev_active, F.lit(False)) & same, "same_as_current")
     )
-    return valid.select("seq", "region_id", "filter_id", kind.alias("kind")).where(F.col("kind").isNotNull())
+    return prev.select("seq", "region_id", "filter_id", kind.alias("kind")).where(F.col("kind").isNotNull())
 
 
 def _scope_entries(applied_on: Column) -> Column:
@@ -255,16 +317,16 @@ def _scope_entries(applied_on: Column) -> Column:
 def ineffective_rule_changes(valid: DataFrame) -> DataFrame:
     """Rule changes that changed nothing; scopes compare as whole maps
     (null equal to empty) and NaN thresholds equal NaN."""
-    w = Window.partitionBy("rule_id").orderBy("seq")
-    entries = _scope_entries(F.col("applied_on"))
-    prev_active = F.lag("is_active").over(w)
+    with_entries = valid.withColumn("_entries", _scope_entries(F.col("applied_on")))
+    prev = _previous(with_entries, RULE_IDENTITY, ["is_active", "_entries", "operator", "threshold"])
+    prev_active = F.col("_prev_is_active")
     same = (
-        F.lag(entries).over(w).eqNullSafe(entries)
-        & F.lag("operator").over(w).eqNullSafe(F.col("operator"))
-        & F.lag("threshold").over(w).eqNullSafe(F.col("threshold"))
+        F.col("_prev__entries").eqNullSafe(F.col("_entries"))
+        & F.col("_prev_operator").eqNullSafe(F.col("operator"))
+        & F.col("_prev_threshold").eqNullSafe(F.col("threshold"))
     )
     kind = (
         F.when(~F.col("is_active") & F.coalesce(~prev_active, F.lit(True)), "unknown_delete")
         .when(F.col("is_active") & F.coalesce(prev_active, F.lit(False)) & same, "same_as_current")
     )
-    return valid.select("seq", "rule_id", kind.alias("kind")).where(F.col("kind").isNotNull())
+    return prev.select("seq", "rule_id", kind.alias("kind")).where(F.col("kind").isNotNull())
