@@ -91,7 +91,8 @@ def value_condition(operator: str, x: float, value: Column | str = "value") -> C
 def time_of_day_ms(ts: Column | str = "ts") -> Column:
     """Milliseconds since UTC midnight of ``ts``, truncated (not rounded)."""
     micros = F.unix_micros(_col(ts))
-    return F.pmod(F.floor(micros / F.lit(1000)), F.lit(MS_PER_DAY))
+    millis = ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
+    return F.pmod(millis, F.lit(MS_PER_DAY))
 
 
 def clock_ms(clock: str) -> int:

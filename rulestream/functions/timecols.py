@@ -22,11 +22,18 @@ def interval_micros(size: str | int) -> int:
     return int(n) * _UNITS[unit]
 
 
+def bucket_of(ts: Column | str, micros: int) -> Column:
+    """Index of the ``micros``-long bucket holding ``ts``, counted from the epoch."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    x = F.unix_micros(ts)
+    return ((x - F.pmod(x, F.lit(micros))) / F.lit(micros)).cast("long")
+
+
 def window_start(ts: Column | str, size: str | int) -> Column:
     """Start of the epoch-aligned tumbling window of ``size`` holding ``ts``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    w = interval_micros(size)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(w)) * F.lit(w))
+    x = F.unix_micros(ts)
+    return F.timestamp_micros(x - F.pmod(x, F.lit(interval_micros(size))))
 
 
 def window_end(start: Column | str, size: str | int) -> Column:
@@ -36,5 +43,4 @@ def window_end(start: Column | str, size: str | int) -> Column:
 
 def day_of(ts: Column | str) -> Column:
     """UTC calendar date of ``ts`` (NULL for NULL)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(bucket_of(ts, MICROS_PER_DAY).cast("int"))

@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.functions.timecols import interval_micros
+from rulestream.functions.timecols import bucket_of, interval_micros
 from rulestream.operators.sizing import broadcast_if_small, pin
 
 _VKEY, _VB, _FB, _AT, _PROBE = "_rs_vkey", "_rs_vb", "_rs_fb", "_rs_at", "_rs_probe"
@@ -58,10 +58,9 @@ class InForce:
     ) -> None:
         self.valid_from, self.valid_to = valid_from, valid_to
         self.bucket_us = interval_micros(bucket)
-        b = F.lit(self.bucket_us)
         vf, vt = F.col(valid_from), F.col(valid_to)
-        start = F.floor(F.unix_micros(vf) / b)
-        end = F.floor((F.unix_micros(vt) - 1) / b)
+        start = bucket_of(vf, self.bucket_us)
+        end = bucket_of(F.timestamp_micros(F.unix_micros(vt) - 1), self.bucket_us)
         live = versions.where(vf.isNull() | vt.isNull() | (vf < vt))
         span = live.agg(F.min(start).alias("lo"), F.max(F.greatest(start, end)).alias("hi")).first()
         self.lo = (span["lo"] if span["lo"] is not None else 0) - 1
@@ -109,7 +108,7 @@ class InForce:
         with no match) or ``left_semi`` (facts with a match, once each).
         """
         fact_cols = facts.columns
-        bucket = F.floor(F.unix_micros(F.col(_AT)) / F.lit(self.bucket_us))
+        bucket = bucket_of(F.col(_AT), self.bucket_us)
         clamped = F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi))
         fb = facts.withColumn(_AT, at).withColumn(_FB, clamped)
         extra = [condition] if condition is not None else []

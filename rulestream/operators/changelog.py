@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from rulestream.functions.checks import RULE_OPERATORS
 from rulestream.functions.conditions import TIME_OPERATOR, VALUE_OPERATORS
 from rulestream.functions.keys import alert_key
+from rulestream.functions.timecols import bucket_of
 
 
 class InvalidChanges(ValueError):
@@ -263,7 +264,7 @@ def neighbour(
 
 
 def _hour(ts: str = "ts") -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_MICROS))
+    return bucket_of(ts, HOUR_MICROS)
 
 
 def versions(changes: DataFrame, identity: tuple[str, ...]) -> DataFrame:
@@ -290,7 +291,8 @@ SEQ_BUCKET = 1_000_000
 
 
 def _previous(valid: DataFrame, identity: tuple[str, ...], values: list[str]) -> DataFrame:
-    bucket = F.floor(F.col("seq") / F.lit(SEQ_BUCKET))
+    seq = F.col("seq")
+    bucket = ((seq - F.pmod(seq, F.lit(SEQ_BUCKET))) / F.lit(SEQ_BUCKET)).cast("long")
     return neighbour(valid, list(identity), ["seq"], bucket, values, "prev", "_prev_")
 
 
