@@ -52,6 +52,24 @@ def metric_quality_by_sensor_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sensors_in_several_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that report from more than one region on a UTC day.
+
+    Filters are chosen by the region a metric names, so such a sensor's
+    readings are judged by different filter sets. One row per sensor and day
+    with the regions (code-point order, a missing region left out) and the
+    number of metrics. Distinct (sensor, day, region) triples are formed first,
+    so a busy sensor is collapsed by partial aggregation.
+    """
+    m = read_table(spark, folder, "sensor_metrics").where(F.col("region_id").isNotNull())
+    per_region = m.groupBy("sensor_id", day_of("ts").alias("day"), "region_id").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        per_region.groupBy("sensor_id", "day")
+        .agg(F.array_sort(F.collect_list("region_id")).alias("regions"), F.sum("rows").alias("metrics"))
+        .where(F.size("regions") > 1)
+    )
+
+
 def approx_distinct_sensors_by_region_day(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Rows and an estimate of distinct sensors per region and UTC day (HyperLogLog++)."""
     m = read_table(spark, folder, "sensor_metrics")

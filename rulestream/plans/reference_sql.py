@@ -366,3 +366,5 @@ ACCEPTED_MESSAGES_SQL = _with(_PARSED_MESSAGES) + """SELECT bus_partition, bus_o
   json_extract_string(j, '$.regionID') AS region_id, ts_v AS ts, json_extract_string(j, '$.dataType') AS data_type,
   CASE WHEN v_t IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract(j, '$.value') AS DOUBLE) END AS value, published_at
 FROM parsed WHERE reason IS NULL"""
+SENSORS_IN_SEVERAL_REGIONS_SQL = f"""SELECT sensor_id, {_DAY.format(ts='ts')} AS day, list_sort(list_distinct(list(region_id))) AS regions,
+  count(*) AS metrics FROM sensor_metrics WHERE region_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT region_id) > 1"""
