@@ -99,6 +99,7 @@ class InForce:
         probes: list[Column],
         how: str = "inner",
         condition: Column | None = None,
+        strategy: str = "auto",
     ) -> DataFrame:
         """Join ``facts`` with the versions in force at ``at``.
 
@@ -106,7 +107,10 @@ class InForce:
         key. Column names of facts and versions must not overlap. ``how`` is
         ``inner`` (one row per fact and matching version), ``left_anti`` (facts
         with no match) or ``left_semi`` (facts with a match, once each).
+        ``strategy`` is ``auto``, ``broadcast`` or ``partitioned`` (see
+        :func:`broadcast_if_small`).
         """
+        self._strategy = strategy
         fact_cols = facts.columns
         bucket = bucket_of(F.col(_AT), self.bucket_us)
         clamped = F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi))
@@ -139,7 +143,7 @@ class InForce:
         probe_rows = [F.struct(p.alias("k"), bk.alias("b")) for p in probes for bk in buckets]
         exploded = fb.withColumn(_PROBE, F.explode(F.array(*probe_rows)))
         conds = [F.col(_PROBE + ".k") == F.col(_VKEY), F.col(_PROBE + ".b") == F.col(_VB), self._range(), *extra]
-        side = broadcast_if_small(side, self.rows)
+        side = broadcast_if_small(side, self.rows, self._strategy)
         out_cols = fact_cols + [c for c in self.columns if c not in fact_cols]
         return exploded.join(side, reduce(lambda a, b: a & b, conds), "inner").select(*out_cols)
 
@@ -147,12 +151,12 @@ class InForce:
         parts = []
         bucket_rows = self.rows - self.flat_rows
         if bucket_rows:
-            side = broadcast_if_small(all_side.where(F.col(_VB) != FLAT), bucket_rows)
+            side = broadcast_if_small(all_side.where(F.col(_VB) != FLAT), bucket_rows, self._strategy)
             for p in probes:
                 conds = [p == F.col(_VKEY), F.col(_FB) == F.col(_VB), self._range(), *extra]
                 parts.append((side, reduce(lambda a, b: a & b, conds)))
         if self.flat_rows:
-            side = broadcast_if_small(all_side.where(F.col(_VB) == FLAT), self.flat_rows)
+            side = broadcast_if_small(all_side.where(F.col(_VB) == FLAT), self.flat_rows, self._strategy)
             for p in probes:
                 conds = [p == F.col(_VKEY), self._range(), *extra]
                 parts.append((side, reduce(lambda a, b: a & b, conds)))

@@ -52,10 +52,13 @@ class Filters:
     descriptor: ``"fail"`` raises, ``"skip"`` ignores them.
     """
 
-    def __init__(self, changes: DataFrame, *, on_invalid: str = "fail", bucket: str | int = "1 day") -> None:
+    def __init__(
+        self, changes: DataFrame, *, on_invalid: str = "fail", bucket: str | int = "1 day", strategy: str = "auto"
+    ) -> None:
         self.validated = cl.validate_filter_changes(cl.flatten_filter_changes(changes))
         self.valid = cl.typed_filters(cl.accept_valid(self.validated, on_invalid))
         self.bucket = bucket
+        self.strategy = strategy
         self._index: InForce | None = None
         self._current: tuple[DataFrame, int] | None = None
 
@@ -78,7 +81,7 @@ class Filters:
             cur = pin(_prefixed(self.current()))
             self._current = (cur, cur.count())
         cur, n = self._current
-        return broadcast_if_small(cur, n)
+        return broadcast_if_small(cur, n, self.strategy)
 
     def release(self) -> None:
         """Drop cached join sides (for long-running jobs that rebuild them)."""
@@ -97,7 +100,15 @@ class Filters:
     def _judge(self, metrics: DataFrame, mode: str, how: str) -> DataFrame:
         cols = metrics.columns
         if mode == "as_of":
-            return self.index().join(metrics, at=F.col("ts"), how=how, key=F.col("f_region"), probes=[F.col("region_id")], condition=~holds())
+            return self.index().join(
+                metrics,
+                at=F.col("ts"),
+                how=how,
+                key=F.col("f_region"),
+                probes=[F.col("region_id")],
+                condition=~holds(),
+                strategy=self.strategy,
+            )
         if mode == "snapshot":
             cond = (F.col("region_id") == F.col("f_region")) & ~holds()
             return metrics.join(self.current_side(), cond, how).select(*cols)
@@ -106,7 +117,9 @@ class Filters:
     def judged(self, metrics: DataFrame) -> DataFrame:
         """Metrics paired with each active filter version in force at their ts,
         with ``holds``: the detail behind rejections and effectiveness."""
-        joined = self.index().join(metrics, at=F.col("ts"), how="inner", key=F.col("f_region"), probes=[F.col("region_id")])
+        joined = self.index().join(
+            metrics, at=F.col("ts"), how="inner", key=F.col("f_region"), probes=[F.col("region_id")], strategy=self.strategy
+        )
         return joined.withColumn("holds", holds())
 
 
@@ -117,16 +130,21 @@ def apply_filters(
     mode: str = "as_of",
     on_invalid: str = "fail",
     extra: Column | None = None,
+    strategy: str = "auto",
 ) -> DataFrame:
     """Metrics that pass the filters of ``changes`` (and ``extra``, if given).
 
+    ``strategy`` picks the join: ``partitioned`` shuffles metrics and filters
+    by region (keyed filtering), ``broadcast`` copies the filters to every
+    task, ``auto`` broadcasts when the filter table is under the row bound.
+
     ``extra`` is any Boolean Column over the metric's columns; rows where it is
     false or NULL are dropped. It is applied first, so Spark can push it into
     the scan.
     """
     if extra is not None:
         metrics = metrics.where(F.coalesce(extra, F.lit(False)))
-    return Filters(changes, on_invalid=on_invalid).passing(metrics, mode)
+    return Filters(changes, on_invalid=on_invalid, strategy=strategy).passing(metrics, mode)
 
 
 def rejections(filters: Filters, metrics: DataFrame) -> DataFrame:

@@ -28,13 +28,25 @@ def pin(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast only when ``rows`` (already counted) is under the bound.
+STRATEGIES = ("auto", "broadcast", "partitioned")
 
-    Beyond the bound the side is left to a shuffle join, which adaptive query
-    execution can still split when keys are skewed.
+
+def broadcast_if_small(df: DataFrame, rows: int, strategy: str = "auto") -> DataFrame:
+    """Choose how a control table joins the data.
+
+    ``auto`` hints a broadcast only when ``rows`` (already counted) is under
+    the bound; beyond it the side is left to a shuffle join, which adaptive
+    query execution can still split when keys are skewed. ``broadcast`` copies
+    the table to every task regardless; ``partitioned`` hash-partitions both
+    sides on the join key (the keyed form).
     """
-    return F.broadcast(df) if rows <= broadcast_rows(df.sparkSession) else df
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}")
+    if strategy == "broadcast" or (strategy == "auto" and rows <= broadcast_rows(df.sparkSession)):
+        return F.broadcast(df)
+    if strategy == "partitioned":
+        return df.hint("shuffle_hash")
+    return df
 
 
 def counted_broadcast(df: DataFrame) -> DataFrame:

@@ -74,3 +74,35 @@ def test_rejections_and_passing_cover_every_row(spark, folder):
     rejected = pf.filter_rejections(spark, folder).collect()
     assert len(rejected) + pf.replay_filtering_as_of(spark, folder).count() == len(DEMO_METRICS)
     assert all(r.failed_filters for r in rejected)
+
+
+def test_join_strategies_agree(spark, folder):
+    _demo(spark, folder)
+    changes = read_table(spark, folder, "filter_changes")
+    metrics = read_table(spark, folder, "sensor_metrics")
+    plans = {}
+    for strategy in ("auto", "broadcast", "partitioned"):
+        for mode in ("as_of", "snapshot"):
+            df = apply_filters(metrics, changes, mode=mode, strategy=strategy)
+            plans[(strategy, mode)] = df._jdf.queryExecution().executedPlan().toString()
+            assert sorted(r.ts for r in df.collect()) == sorted(
+                r.ts for r in apply_filters(metrics, changes, mode=mode).collect()
+            )
+    assert "BroadcastHashJoin" not in plans[("partitioned", "snapshot")]
+    assert "BroadcastHashJoin" in plans[("broadcast", "as_of")]
+
+
+def test_results_sink_writes_batch_and_stream(spark, folder):
+    import os
+
+    from rulestream.sources.sinks import write_results
+
+    _demo(spark, folder)
+    out = os.path.join(folder, "passing")
+    write_results(pf.replay_filtering_as_of(spark, folder), out)
+    assert spark.read.parquet(out).count() == 5
+    stream = read_table(spark, folder, "sensor_metrics", streaming=True)
+    query = write_results(stream, os.path.join(folder, "copy"), checkpoint=os.path.join(folder, "ckpt"))
+    query.processAllAvailable()
+    query.stop()
+    assert spark.read.parquet(os.path.join(folder, "copy")).count() == len(DEMO_METRICS)
