@@ -28,6 +28,8 @@ CASES = [
 
 @pytest.fixture()
 def no_broadcast(spark):
+    # control tables cached by earlier tests were built with broadcasts allowed
+    spark.catalog.clearCache()
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
