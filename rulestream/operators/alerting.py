@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rulestream.functions.checks import threshold_check
 from rulestream.functions.keys import alert_key
-from rulestream.functions.timecols import interval_micros, window_end, window_start
+from rulestream.functions.timecols import window_end, window_start
 from rulestream.operators import changelog as cl
 from rulestream.operators.asof import InForce
 from rulestream.operators.sizing import broadcast_if_small, pin
@@ -97,7 +97,7 @@ def scope_shape(space: Column, region: Column) -> Column:
     )
 
 
-def _prefixed(df: DataFrame) -> DataFrame:
+def prefixed(df: DataFrame) -> DataFrame:
     cols = [
         F.col("seq").alias("r_seq"),
         F.col("rule_id").alias("r_rule_id"),
@@ -133,7 +133,7 @@ class Rules:
         """Active versions in event time, prepared once for both lookups:
         matching readings by scope, and the check when a window closes."""
         if self._index is None:
-            active = _prefixed(self.versions().where("is_active"))
+            active = prefixed(self.versions().where("is_active"))
             self._index = InForce(active, bucket=self.bucket, group="r_shape")
         return self._index
 
@@ -166,7 +166,7 @@ class Rules:
         )
 
 
-def _named(fanned: DataFrame) -> DataFrame:
+def scope_columns(fanned: DataFrame) -> DataFrame:
     return fanned.withColumnRenamed("r_rule_id", "rule_id").withColumnRenamed(
         "r_space", "scope_space"
     ).withColumnRenamed("r_region", "scope_region")
@@ -179,7 +179,7 @@ def fanout(rules: Rules, readings: DataFrame) -> DataFrame:
     """One row per reading and active rule version in force at its ``ts`` whose
     scope covers it."""
     joined = rules.match(readings, F.col("ts"))
-    return _named(joined).select(
+    return scope_columns(joined).select(
         *READING_COLUMNS,
         "rule_id",
         "scope_space",
@@ -225,7 +225,7 @@ def rollup(readings: DataFrame, size: str | int = "1 minute", cuts: DataFrame |
     )
 
 
-def _merge(fanned: DataFrame, size: str | int, carry: list[str] = ()) -> DataFrame:
+def merge_parts(fanned: DataFrame, size: str | int, carry: list[str] = ()) -> DataFrame:
     keys = ["rule_id", "scope_space", "scope_region", "window_start", *carry]
     return fanned.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
@@ -248,7 +248,7 @@ def window_aggregates_as_of(rules: Rules, readings: DataFrame, size: str | int =
     readings matched by the versions in force at each reading's time."""
     parts = rollup(readings, size, rules.change_points(size))
     fanned = rules.match(parts, F.col("seg_start"))
-    return _merge(_named(fanned), size)
+    return merge_parts(scope_columns(fanned), size)
 
 
 def fire_as_of(
@@ -262,10 +262,10 @@ def fire_as_of(
     live = aggregates.where(F.col("n") > 0)
     at = F.timestamp_micros(F.unix_micros(F.col("window_end")) - F.lit(1))
     joined = rules.check_at(live, at)
-    return _alerts(joined, check)
+    return alerts_from(joined, check)
 
 
-def _alerts(joined: DataFrame, check: Callable[[Column, Column], Column] | None) -> DataFrame:
+def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | None) -> DataFrame:
     value, threshold = F.col("value"), F.col("r_threshold")
     fires = (
         threshold_check(F.col("r_op"), value, threshold)
@@ -305,7 +305,7 @@ def match_current(current_rules: DataFrame, parts: DataFrame) -> DataFrame:
     (``rule_id, scope_space, scope_region, operator, threshold``) whose scope
     covers them: one equi join on the scope key, one probe per shape."""
     side = pin(
-        _prefixed(current_rules.withColumn("seq", F.lit(0).cast("long"))).withColumn("_rs_vkey", rule_scope_key())
+        prefixed(current_rules.withColumn("seq", F.lit(0).cast("long"))).withColumn("_rs_vkey", rule_scope_key())
     )
     stats = side.groupBy("r_shape").agg(F.count(F.lit(1)).alias("c")).collect()
     shapes = {r["r_shape"] for r in stats}
@@ -319,8 +319,8 @@ def match_current(current_rules: DataFrame, parts: DataFrame) -> DataFrame:
 
 def window_aggregates_snapshot(current_rules: DataFrame, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
     """Aggregates of every reading under the given current rules."""
-    fanned = _named(match_current(current_rules, rollup(readings, size)))
-    return _merge(fanned, size, carry=["r_op", "r_threshold"])
+    fanned = scope_columns(match_current(current_rules, rollup(readings, size)))
+    return merge_parts(fanned, size, carry=["r_op", "r_threshold"])
 
 
 def alerts_snapshot(
@@ -331,7 +331,7 @@ def alerts_snapshot(
 ) -> DataFrame:
     """Replay as if every rule change arrived before any reading."""
     aggs = window_aggregates_snapshot(current_rules, readings, size).where(F.col("n") > 0)
-    return _alerts(aggs, check)
+    return alerts_from(aggs, check)
 
 
 def proposed_rule(spark, applied_on: dict | None, operator: str, threshold: float, rule_id: str = "proposed") -> DataFrame:
@@ -350,6 +350,3 @@ def proposed_rule(spark, applied_on: dict | None, operator: str, threshold: floa
         "rule_id string, scope_space string, scope_region string, operator string, threshold double",
     )
 
-
-def window_micros(size: str | int) -> int:
-    return interval_micros(size)

@@ -26,7 +26,7 @@ from rulestream.operators.sizing import broadcast_if_small, pin
 METRIC_COLUMNS = ["sensor_id", "region_id", "ts", "data_type", "value"]
 
 
-def _prefixed(df: DataFrame) -> DataFrame:
+def prefixed(df: DataFrame) -> DataFrame:
     cols = [
         F.col("seq").alias("f_seq"),
         F.col("region_id").alias("f_region"),
@@ -72,13 +72,13 @@ class Filters:
     # -- prepared join sides
     def index(self) -> InForce:
         if self._index is None:
-            active = _prefixed(self.versions().where("is_active"))
+            active = prefixed(self.versions().where("is_active"))
             self._index = InForce(active, bucket=self.bucket)
         return self._index
 
     def current_side(self) -> DataFrame:
         if self._current is None:
-            cur = pin(_prefixed(self.current()))
+            cur = pin(prefixed(self.current()))
             self._current = (cur, cur.count())
         cur, n = self._current
         return broadcast_if_small(cur, n, self.strategy)

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS_CONF = "rulestream.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:

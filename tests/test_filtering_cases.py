@@ -106,3 +106,21 @@ def test_results_sink_writes_batch_and_stream(spark, folder):
     query.processAllAvailable()
     query.stop()
     assert spark.read.parquet(os.path.join(folder, "copy")).count() == len(DEMO_METRICS)
+
+
+def test_backfill_resumes_and_reruns_only_the_asked_day(spark, folder):
+    import os
+
+    from rulestream.plans import backfill
+
+    two_days = DEMO_METRICS + [metric("01", "A", "2022-01-11 12:00:00", 30.0)]
+    _demo(spark, folder, metrics=two_days)
+    out = os.path.join(folder, "by_day")
+    first = backfill.incremental_filtering_by_day(spark, folder, out=out)
+    assert first.count() == pf.replay_filtering_as_of(spark, folder).count() == 6
+    stamp = {d: os.path.getmtime(os.path.join(out, d)) for d in os.listdir(out) if d.startswith("day=")}
+    again = backfill.incremental_filtering_by_day(spark, folder, out=out, redo=["2022-01-11"])
+    assert again.count() == 6
+    after = {d: os.path.getmtime(os.path.join(out, d)) for d in stamp}
+    assert after["day=2022-01-10"] == stamp["day=2022-01-10"]
+    assert after["day=2022-01-11"] >= stamp["day=2022-01-11"]
