@@ -61,7 +61,7 @@ class InForce:
         vf, vt = F.col(valid_from), F.col(valid_to)
         start = bucket_of(vf, self.bucket_us)
         end = bucket_of(F.timestamp_micros(F.unix_micros(vt) - 1), self.bucket_us)
-        live = versions.where(vf.isNull() | vt.isNull() | (vf < vt))
+        live = pin(versions.where(vf.isNull() | vt.isNull() | (vf < vt)))
         span = live.agg(F.min(start).alias("lo"), F.max(F.greatest(start, end)).alias("hi")).first()
         self.lo = (span["lo"] if span["lo"] is not None else 0) - 1
         self.hi = (span["hi"] if span["hi"] is not None else 0) + 1
@@ -81,6 +81,7 @@ class InForce:
         self.flat_rows = sum(r["rows"] for r in stats if r["flat"])
         self.groups = {r["g"] for r in stats}
         self.columns = [c for c in versions.columns]
+        live.unpersist()
 
     def release(self) -> None:
         """Drop the cached version side."""
