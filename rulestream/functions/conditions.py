@@ -82,10 +82,24 @@ _VALUE_BUILDERS: dict[str, Callable[..., Column]] = {
 
 
 def value_condition(operator: str, x: float, value: Column | str = "value") -> Column:
-    """The value condition ``value <operator> x`` for a fixed operator."""
+    """The value condition ``value <operator> x`` for a fixed operator.
+
+    For a numeric operand the tolerant forms also carry the plain range they
+    imply (``value >= x - 0.001`` for ``>=``, for example). It changes no
+    result, but a plain comparison reaches the parquet scan, where row groups
+    whose statistics rule it out are skipped.
+    """
     if operator not in _VALUE_BUILDERS:
         raise ValueError(f"unknown value operator {operator!r}; expected one of {VALUE_OPERATORS}")
-    return _VALUE_BUILDERS[operator](x, value)
+    cond = _VALUE_BUILDERS[operator](x, value)
+    if x != x:
+        return cond
+    v = _col(value)
+    if operator in (">=", "=="):
+        cond = (v >= F.lit(float(x) - TOLERANCE)) & cond
+    if operator in ("<=", "=="):
+        cond = (v <= F.lit(float(x) + TOLERANCE)) & cond
+    return cond
 
 
 def time_of_day_ms(ts: Column | str = "ts") -> Column:

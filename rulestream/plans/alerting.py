@@ -207,7 +207,12 @@ def rule_backtest(
     if applied_on is None and operator is None and threshold is None:
         applied_on, operator, threshold = EXAMPLE_PROPOSED_RULE
     rule = al.proposed_rule(spark, applied_on, operator, threshold)
-    alerts = al.alerts_snapshot(rule, readings_of(spark, folder))
+    readings = readings_of(spark, folder)
+    # The scope's ids are literals: filter on them in the scan as well.
+    for key, column in (("spaceID", "space_id"), ("regionID", "region_id")):
+        if applied_on and key in applied_on:
+            readings = readings.where(F.col(column) == applied_on[key])
+    alerts = al.alerts_snapshot(rule, readings)
     return alerts.select("window_start", "window_end", "ts", "value", "n")
 
 
