@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 BROADCAST_ROWS_CONF = "rulestream.broadcast.maxRows"
+OWN_DIR_CONF = "rulestream.sharedDir"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
@@ -19,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     able to read it. Only a local-mode session without that setting gets a
     fresh folder of its own, so tests and single-machine runs work unchanged.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OWN_DIR_CONF, None)
     if conf:
         _ensure_rdd_checkpoint_dir(spark, conf)
         return conf.rstrip("/")
@@ -29,7 +30,7 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     path = tempfile.mkdtemp(prefix="rulestream-")
-    spark.conf.set("spark.checkpoint.dir", path)
+    spark.conf.set(OWN_DIR_CONF, path)
     _ensure_rdd_checkpoint_dir(spark, path)
     return path
 
