@@ -287,7 +287,7 @@ def _over_alerts(select: str) -> str:
 
 
 ALERT_COUNTS_BY_RULE_DAY_SQL = _over_alerts(
-    f"SELECT rule_id, {_DAY.format(ts='window_start')} AS day, count(*) AS alerts, sum(n) AS readings FROM al GROUP BY ALL"
+    f"SELECT rule_id, {_DAY.format(ts='window_start')} AS day, count(*) AS alerts, CAST(sum(n) AS BIGINT) AS readings FROM al GROUP BY ALL"
 )
 ALERT_EPISODES_SQL = _over_alerts("""SELECT rule_id, scope_space, scope_region, min(window_start) AS episode_start,
   max(window_end) AS episode_end, count(*) AS windows, max(value) AS max_value, min(value) AS min_value
@@ -333,9 +333,11 @@ DUPLICATE_METRIC_ROWS_SQL = """SELECT sensor_id, region_id, ts, data_type, value
 GROUP BY ALL HAVING count(*) >= 2"""
 DUPLICATE_SPACE_READINGS_SQL = """SELECT space_id, region_id, ts, reading, count(*) AS copies FROM space_readings
 GROUP BY ALL HAVING count(*) >= 2"""
-METRIC_QUALITY_SQL = f"""SELECT sensor_id, day, sum(c) AS rows, coalesce(sum(c) FILTER (WHERE value IS NULL), 0) AS null_value,
-  coalesce(sum(c) FILTER (WHERE isnan(value)), 0) AS nan_value, coalesce(sum(c) FILTER (WHERE isinf(value)), 0) AS inf_value,
-  coalesce(sum(c) FILTER (WHERE region_id IS NULL), 0) AS null_region, sum(c - 1) AS repeated_rows
+METRIC_QUALITY_SQL = f"""SELECT sensor_id, day, CAST(sum(c) AS BIGINT) AS rows,
+  CAST(coalesce(sum(c) FILTER (WHERE value IS NULL), 0) AS BIGINT) AS null_value,
+  CAST(coalesce(sum(c) FILTER (WHERE isnan(value)), 0) AS BIGINT) AS nan_value,
+  CAST(coalesce(sum(c) FILTER (WHERE isinf(value)), 0) AS BIGINT) AS inf_value,
+  CAST(coalesce(sum(c) FILTER (WHERE region_id IS NULL), 0) AS BIGINT) AS null_region, CAST(sum(c - 1) AS BIGINT) AS repeated_rows
 FROM (SELECT sensor_id, region_id, ts, data_type, value, {_DAY.format(ts='ts')} AS day, count(*) AS c FROM sensor_metrics GROUP BY ALL)
 GROUP BY sensor_id, day"""
 
