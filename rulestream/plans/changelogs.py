@@ -20,16 +20,27 @@ def rules_of(spark: SparkSession, folder: str, on_invalid: str = "skip") -> Rule
     return Rules(read_table(spark, folder, "rule_changes"), on_invalid=on_invalid)
 
 
-def validate_filter_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct filter change with ``valid`` and the first failing reason."""
-    return filters_of(spark, folder).validated.select(
+def _with_quarantine(spark: SparkSession, checked: DataFrame, name: str, quarantine: str | None) -> DataFrame:
+    """Land the invalid changes (whole rows and reason) as a quarantine table
+    and return the verdict of every change."""
+    land(checked.where(~F.col("valid")), quarantine or new_run_dir(spark, name))
+    return checked
+
+
+def validate_filter_changes(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every distinct filter change with ``valid`` and the first failing reason;
+    the invalid ones are also landed in a quarantine table."""
+    checked = filters_of(spark, folder).validated.select(
         "seq", "region_id", "filter_id", "is_active", "valid", "reason"
     )
+    return _with_quarantine(spark, checked, "filter_changes_quarantine", quarantine)
 
 
-def validate_rule_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct rule change with ``valid`` and the first failing reason."""
-    return rules_of(spark, folder).validated.select("seq", "rule_id", "is_active", "valid", "reason")
+def validate_rule_changes(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every distinct rule change with ``valid`` and the first failing reason;
+    the invalid ones are also landed in a quarantine table."""
+    checked = rules_of(spark, folder).validated.select("seq", "rule_id", "is_active", "valid", "reason")
+    return _with_quarantine(spark, checked, "rule_changes_quarantine", quarantine)
 
 
 def current_filters(spark: SparkSession, folder: str, on_invalid: str = "skip") -> DataFrame:

@@ -124,3 +124,30 @@ def test_backfill_resumes_and_reruns_only_the_asked_day(spark, folder):
     after = {d: os.path.getmtime(os.path.join(out, d)) for d in stamp}
     assert after["day=2022-01-10"] == stamp["day=2022-01-10"]
     assert after["day=2022-01-11"] >= stamp["day=2022-01-11"]
+
+
+def test_loading_fails_on_a_different_schema(spark, folder):
+    import os
+
+    from rulestream.plans import loading
+    from rulestream.sources.tables import SchemaMismatch
+
+    # made-up file whose value column is text instead of a number
+    rows = [("s", "A", None, "T", "12.5")]
+    spark.createDataFrame(rows, "sensor_id string, region_id string, ts timestamp, data_type string, value string").write.parquet(
+        os.path.join(folder, "sensor_metrics.parquet")
+    )
+    with pytest.raises(SchemaMismatch):
+        loading.load_sensor_metrics(spark, folder)
+
+
+def test_validation_lands_a_quarantine(spark, folder):
+    import os
+
+    bad = [filter_change(5, "X", True, "2022-01-10 09:00:00", "A", "VALUE", ">", "abc")]
+    _demo(spark, folder, filters=DEMO_FILTERS + bad)
+    from rulestream.plans import changelogs
+
+    q = os.path.join(folder, "quarantine")
+    assert changelogs.validate_filter_changes(spark, folder, quarantine=q).where("NOT valid").count() == 1
+    assert [r.reason for r in spark.read.parquet(q).collect()] == ["bad_operand"]
