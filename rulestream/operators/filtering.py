@@ -220,31 +220,31 @@ def unfiltered_regions(filters: Filters, metrics: DataFrame) -> DataFrame:
 
 
 def timeline(filters: Filters) -> DataFrame:
-    """Per region, merged intervals over which one set of filters was in force."""
-    from pyspark.sql import Window
-
+    """Per region, merged intervals over which one set of filters was in force.
+
+    The change instants of a region cut time into intervals; the filters in
+    force at an interval's start hold throughout it (every version boundary
+    is an instant). A run starts where the set differs from the interval
+    before, and ends where the next run starts. All ordering goes through
+    :func:`neighbour` (bounded groups) and the lookup through the bucketed
+    as-of join, so a busy region is neither one task nor a quadratic join.
+    """
     vers = filters.versions()
+    hour = cl.bucket_of("t", cl.HOUR_MICROS)
     cuts = vers.select("region_id", F.col("valid_from").alias("t")).distinct()
-    w = Window.partitionBy("region_id").orderBy("t")
-    intervals = cuts.withColumn("t_end", F.lead("t").over(w))
-    active = vers.where("is_active AND (valid_to IS NULL OR valid_from < valid_to)").select(
-        F.col("region_id").alias("a_region"), "filter_id", "valid_from", "valid_to"
-    )
-    cond = (
-        (F.col("region_id") == F.col("a_region"))
-        & (F.col("valid_from") <= F.col("t"))
-        & (F.col("valid_to").isNull() | (F.col("t") < F.col("valid_to")))
+    intervals = cl.neighbour(cuts, ["region_id"], ["t"], hour, ["t"], "next", "n_").withColumnRenamed("n_t", "t_end")
+    in_force = filters.index().join(
+        intervals, at=F.col("t"), how="inner", key=F.col("f_region"), probes=[F.col("region_id")]
     )
-    sets = intervals.join(active, cond, "left").groupBy("region_id", "t", "t_end").agg(
-        F.array_sort(F.collect_set("filter_id")).alias("filter_ids")
-    )
-    change = F.coalesce(F.lag("filter_ids").over(w) != F.col("filter_ids"), F.lit(True))
-    grp = F.sum(change.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    runs = sets.withColumn("_new", change).withColumn("_grp", grp)
-    last = Window.partitionBy("region_id", "_grp").orderBy(F.col("t").desc())
-    return (
-        runs.withColumn("_rank", F.row_number().over(last))
-        .withColumn("valid_from", F.min("t").over(Window.partitionBy("region_id", "_grp")))
-        .where("_rank = 1")
-        .select("region_id", "valid_from", F.col("t_end").alias("valid_to"), "filter_ids")
+    sets = (
+        intervals.join(
+            in_force.groupBy("region_id", "t").agg(F.collect_set("f_filter_id").alias("_ids")), ["region_id", "t"], "left"
+        )
+        .withColumn("filter_ids", F.array_sort(F.coalesce("_ids", F.array().cast("array<string>"))))
+        .drop("_ids")
     )
+    prev = cl.neighbour(sets, ["region_id"], ["t"], hour, ["filter_ids"], "prev", "p_")
+    starts = prev.where(F.col("p_filter_ids").isNull() | (F.col("p_filter_ids") != F.col("filter_ids")))
+    starts = starts.select("region_id", "t", "filter_ids")
+    runs = cl.neighbour(starts, ["region_id"], ["t"], hour, ["t"], "next", "s_")
+    return runs.select("region_id", F.col("t").alias("valid_from"), F.col("s_t").alias("valid_to"), "filter_ids")
