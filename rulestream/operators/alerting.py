@@ -8,8 +8,10 @@ readings meets the rule's ``operator`` and ``threshold`` exactly.
 Scale design. Readings are first rolled up per ``(space_id, region_id,
 window)`` with partial aggregation, so a busy building or room is collapsed on
 each task before any shuffle; the rule fan-out then runs over the rollup, not
-over raw readings. Matching uses four equi joins, one per scope shape
-(building and room, building only, room only, neither), never a theta join.
+over raw readings. Matching is one equi join on a scope key: a rule's key is
+its shape (building and room, building only, room only, neither) with the ids
+it names, and each row probes the key every present shape would give it, so
+no theta join is needed.
 In ``as_of`` mode a rollup cell is split at the instants where some rule
 changes inside the window, so every part sees one fixed set of rule versions.
 """
@@ -89,6 +91,7 @@ def reading_probes(shapes) -> list[Column]:
 
 
 def scope_shape(space: Column, region: Column) -> Column:
+    """Which of the four scope shapes a rule has, from the ids it names."""
     return (
         F.when(space.isNotNull() & region.isNotNull(), "space_room")
         .when(space.isNotNull(), "space")
@@ -98,6 +101,7 @@ def scope_shape(space: Column, region: Column) -> Column:
 
 
 def prefixed(df: DataFrame) -> DataFrame:
+    """Rule columns renamed with an ``r_`` prefix, ready to join readings."""
     cols = [
         F.col("seq").alias("r_seq"),
         F.col("rule_id").alias("r_rule_id"),
@@ -167,6 +171,7 @@ class Rules:
 
 
 def scope_columns(fanned: DataFrame) -> DataFrame:
+    """Name the matched rule's columns as the grouping key of an alert."""
     return fanned.withColumnRenamed("r_rule_id", "rule_id").withColumnRenamed(
         "r_space", "scope_space"
     ).withColumnRenamed("r_region", "scope_region")
@@ -226,6 +231,9 @@ def rollup(readings: DataFrame, size: str | int = "1 minute", cuts: DataFrame |
 
 
 def merge_parts(fanned: DataFrame, size: str | int, carry: list[str] = ()) -> DataFrame:
+    """Merge matched rollup parts per rule scope and window: counts and sums
+    add, the latest time is the maximum, and value is total / n (NULL for
+    n = 0). ``carry`` keeps columns fixed per rule, such as its check."""
     keys = ["rule_id", "scope_space", "scope_region", "window_start", *carry]
     return fanned.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
@@ -266,6 +274,8 @@ def fire_as_of(
 
 
 def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | None) -> DataFrame:
+    """Aggregates joined with a rule version (``r_op``, ``r_threshold``) that
+    fire, as alert rows. ``check(value, threshold)`` replaces the operator."""
     value, threshold = F.col("value"), F.col("r_threshold")
     fires = (
         threshold_check(F.col("r_op"), value, threshold)

@@ -27,6 +27,7 @@ METRIC_COLUMNS = ["sensor_id", "region_id", "ts", "data_type", "value"]
 
 
 def prefixed(df: DataFrame) -> DataFrame:
+    """Typed filter columns renamed with an ``f_`` prefix, ready to join metrics."""
     cols = [
         F.col("seq").alias("f_seq"),
         F.col("region_id").alias("f_region"),
