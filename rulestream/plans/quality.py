@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulestream.functions.timecols import day_of, window_end, window_start
@@ -150,8 +150,6 @@ def late_sensor_metrics(spark: SparkSession, folder: str, chunk_rows: int = 1_00
     agg = per.groupBy("band", "upper_s").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.when(F.col("ts").isNotNull(), F.col("lateness_s"))).alias("max_lateness_s")
     )
-    from pyspark.sql import Window
-
     timed = F.when(F.col("band") != "no_time", F.col("rows")).otherwise(0)
     order = Window.orderBy(F.col("band") == "no_time", F.coalesce("upper_s", F.lit(float("inf"))))
     total = Window.partitionBy()

@@ -11,7 +11,6 @@ batch twice changes nothing, since the merge keeps the maximum ``seq``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rulestream.operators import changelog as cl
 from rulestream.session import new_run_dir

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from rulestream.operators.arrival import FILE, ROW, seen_before
 from rulestream.sources import messages as msg
