@@ -11,8 +11,9 @@ Buckets are clamped to the span in which versions change: one bucket before
 the first change and one after the last. Open bounds reach those edge
 buckets, and a fact outside the span is moved to the edge bucket on its side,
 where exactly the versions still in force there wait. A version spanning more
-than ``max_span`` buckets goes to one extra bucket (-1) that every fact also
-probes, so the explosion stays bounded.
+than ``max_span`` buckets goes to one extra bucket (``FLAT``) that every fact
+also probes, so the explosion stays bounded. A fact without a time meets no
+version.
 
 A fact may look up several keys (``probes``), for example one per shape of a
 rule's scope. An inner join explodes the probes and runs as one equi join; an
@@ -34,7 +35,8 @@ from rulestream.functions.timecols import bucket_of, interval_micros
 from rulestream.operators.sizing import broadcast_if_small, pin
 
 _VKEY, _VB, _FB, _AT, _PROBE = "_rs_vkey", "_rs_vb", "_rs_fb", "_rs_at", "_rs_probe"
-FLAT = -1
+# Bucket of the versions every fact probes; no real bucket can take this number.
+FLAT = -(2**63)
 
 
 class InForce:
@@ -89,7 +91,7 @@ class InForce:
 
     def _range(self) -> Column:
         vf, vt, at = F.col(self.valid_from), F.col(self.valid_to), F.col(_AT)
-        return (vf.isNull() | (vf <= at)) & (vt.isNull() | (at < vt))
+        return at.isNotNull() & (vf.isNull() | (vf <= at)) & (vt.isNull() | (at < vt))
 
     def join(
         self,
@@ -114,7 +116,8 @@ class InForce:
         self._strategy = strategy
         fact_cols = facts.columns
         bucket = bucket_of(F.col(_AT), self.bucket_us)
-        clamped = F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi))
+        # least / greatest skip NULLs: keep a fact without a time unbucketed
+        clamped = F.when(bucket.isNotNull(), F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi)))
         fb = facts.withColumn(_AT, at).withColumn(_FB, clamped)
         extra = [condition] if condition is not None else []
         side = self.side.withColumn(_VKEY, key)
