@@ -115,6 +115,8 @@ class InForce:
         """
         self._strategy = strategy
         fact_cols = facts.columns
+        if self.rows == 0 or not probes:
+            return self._nothing_in_force(facts, how)
         bucket = bucket_of(F.col(_AT), self.bucket_us)
         # least / greatest skip NULLs: keep a fact without a time unbucketed
         clamped = F.when(bucket.isNotNull(), F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi)))
@@ -140,6 +142,15 @@ class InForce:
             return reduce(lambda a, b: a.unionByName(b), found).select(*fact_cols)
         raise ValueError(f"unsupported join type {how!r}")
 
+    def _nothing_in_force(self, facts: DataFrame, how: str) -> DataFrame:
+        if how == "left_anti":
+            return facts
+        if how == "left_semi":
+            return facts.where(F.lit(False))
+        types = {f.name: f.dataType for f in self.side.schema.fields}
+        extra = [F.lit(None).cast(types[c]).alias(c) for c in self.columns if c not in facts.columns]
+        return facts.select("*", *extra).where(F.lit(False))
+
     def _inner(self, side: DataFrame, fb: DataFrame, fact_cols: list[str], probes: list[Column], extra: list[Column]) -> DataFrame:
         buckets = [F.col(_FB)] if self.flat_rows == 0 else [F.col(_FB), F.lit(FLAT).cast("long")]
         if self.flat_rows == self.rows:
