@@ -39,7 +39,7 @@ def rule_change(seq, rule_id, active, ts, scope=None, threshold=None, op=None, d
     return (seq, rule_id, active, t(ts), desc)
 
 
-# The filtering demo: filter changes on 2022-01-10 and eleven metrics.
+# A hand-built filtering example: filter changes on 2022-01-10 and eleven metrics.
 DEMO_FILTERS = [
     filter_change(1, "GT_VALUE", True, "2022-01-10 10:00:00", "B", "VALUE", ">=", "20"),
     filter_change(2, "AFTER_TIME", True, "2022-01-10 10:00:00", "A", "TIMESTAMP", "AFTER", "10:40:00"),
@@ -60,7 +60,7 @@ DEMO_METRICS = [
     metric("01", "A", "2022-01-10 11:40:00", 15.0),
 ]
 
-# The alerting demo: three rooms, one reading each per 30 s, and three rules.
+# A hand-built alerting example: three rooms, one reading each per 30 s, and three rules.
 _DEMO_COUNTS = [
     ("00:00:00", 3, 23, 3), ("00:00:30", 3, 23, 3), ("00:01:00", 3, 23, 3), ("00:01:30", 6, 25, 3),
     ("00:02:00", 7, 26, 3), ("00:02:30", 7, 26, 3), ("00:03:00", 7, 26, 3), ("00:03:30", 8, 25, 3),

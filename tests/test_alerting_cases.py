@@ -1,4 +1,4 @@
-"""Alerting on hand-built tables: the demo and rule changes inside a window."""
+"""Alerting on hand-built tables: the worked example and rule changes inside a window."""
 
 import pytest
 

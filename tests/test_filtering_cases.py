@@ -1,4 +1,4 @@
-"""Filtering on hand-built tables: the demo, identity by region, validation."""
+"""Filtering on hand-built tables: the worked example, identity by region, validation."""
 
 import pytest
 from pyspark.sql import functions as F
