@@ -212,15 +212,14 @@ def rollup(readings: DataFrame, size: str | int = "1 minute", cuts: DataFrame |
     r = readings.where(F.col("ts").isNotNull()).select(
         "space_id", "region_id", "ts", "reading", window_start("ts", size).alias("window_start")
     )
-    if cuts is None:
-        seg = F.col("window_start")
-    else:
+    seg = F.col("window_start")
+    if cuts is not None:
         cuts = pin(cuts)
-        side = broadcast_if_small(cuts, cuts.count())
-        r = r.join(side, r["window_start"] == side["c_window"], "left")
-        seg = F.coalesce(
-            F.array_max(F.filter(F.col("cuts"), lambda c: c <= F.col("ts"))), F.col("window_start")
-        )
+        changed = cuts.count()
+        if changed:
+            side = broadcast_if_small(cuts, changed)
+            r = r.join(side, r["window_start"] == side["c_window"], "left")
+            seg = F.coalesce(F.array_max(F.filter(F.col("cuts"), lambda c: c <= F.col("ts"))), seg)
     has = F.col("reading").isNotNull()
     return r.groupBy("space_id", "region_id", "window_start", seg.alias("seg_start")).agg(
         F.count(F.lit(1)).alias("rows"),
