@@ -27,6 +27,7 @@ from rulestream.operators.sizing import materialize
 
 BANDS = 48
 ROWS = 6
+BLOCK = 512
 _LATER = np.uint64(1) << np.uint64(52)
 
 
@@ -100,17 +101,19 @@ def _sets(size: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def _sets_of(wanted: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Full shingle sets of the documents in ``wanted`` (column ``id``)."""
+    chosen = texts.join(wanted.distinct(), "id", "left_semi").select("id", "text")
+    return materialize(chosen.mapInArrow(_sets(size), "id long, set array<long>").dropDuplicates(["id"]), "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are similar enough.
 
-    Sets are built once for the documents that occur in a pair. Each pair first
-    meets the set of its larger id and then that of its smaller one, which may
-    have very many partners: that join has plain inputs on both sides, so
-    adaptive execution can split it.
+    Each pair first meets the set of its larger id and then that of its smaller
+    one, which may have very many partners: that join has plain inputs on both
+    sides, so adaptive execution can split it.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    chosen = texts.join(wanted, "id", "left_semi").select("id", "text")
-    sets = materialize(chosen.mapInArrow(_sets(size), "id long, set array<long>").dropDuplicates(["id"]), "sets")
     right = pairs.join(sets.select(F.col("id").alias("b"), F.col("set").alias("of_b")), "b")
     both = right.join(sets.select(F.col("id").alias("a"), F.col("set").alias("of_a")), "a")
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -178,11 +181,12 @@ def near_duplicates(
         .select("a", "b")
         .distinct()
     )
-    links = materialize(_confirmed(materialize(pairs, "pairs"), texts, shingle_words, percent), "confirmed")
+    pairs = materialize(pairs, "pairs")
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, shingle_words)
+    links = materialize(_confirmed(pairs, sets, percent), "confirmed")
     found = connected_components(links)
-    across = materialize(_pairs_across(members, found, percent), "across")
-    if not across.isEmpty():
-        more = _confirmed(across, texts, shingle_words, percent)
+    more = materialize(_links_across(members, found, sets, percent), "across")
+    if not more.isEmpty():
         found = connected_components(links.union(more))
     of_class = materialize(
         classes.select("id", "print", "n").join(found, "id", "left")
@@ -194,27 +198,64 @@ def near_duplicates(
     )
 
 
-def _pairs_across(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one bucket but in different classes that no check has seen yet.
+def _links_across(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one bucket that still lie in different classes.
 
-    Classes are paired first and their members only then, so the members of one
-    class never meet each other.
+    Buckets whose first members are of one class are looked at together, so a
+    document is there once and not once per band. Such a group is compared in
+    blocks of bounded size, and only links leave a task.
     """
-    placed = members.join(found, "id", "left").select(
-        "band", "id", "n", "first", F.coalesce("component", "id").alias("class")
-    )
+    label = F.coalesce("component", "id")
+    placed = members.join(found, "id", "left").select("band", "id", "first", label.alias("class"))
     split = placed.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y")
-    open_ = materialize(placed.where("id <> first").join(split.select("band"), "band"), "open")
-    sides = open_.select("band", "class").distinct()
-    meeting = sides.select("band", F.col("class").alias("left_class")).join(
-        sides.select("band", F.col("class").alias("right_class")), "band"
-    ).where("left_class < right_class")
-    left = open_.select("band", F.col("class").alias("left_class"), F.col("id").alias("l"), F.col("n").alias("ln"))
-    right = open_.select("band", F.col("class").alias("right_class"), F.col("id").alias("r"), F.col("n").alias("rn"))
+    firsts = found.select(F.col("id").alias("first"), F.col("component").alias("first_class"))
+    rows = placed.join(split.select("band"), "band").join(firsts, "first", "left")
+    grouped = rows.select(F.coalesce("first_class", "first").alias("group"), "id", "class")
+    led = rows.select(F.coalesce("first_class", "first").alias("group"), F.col("first").alias("id"), F.coalesce("first_class", "first").alias("class"))
+    grouped = materialize(grouped.union(led).distinct(), "open")
+    sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    dealt = (
+        grouped.join(materialize(sizes, "sizes"), "group")
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "id", "class")
+    )
     return (
-        meeting.join(left, ["band", "left_class"])
-        .join(right, ["band", "right_class"])
-        .where(f"least(ln, rn) * 100 >= greatest(ln, rn) * {percent}")
-        .select(F.least("l", "r").alias("a"), F.greatest("l", "r").alias("b"))
+        dealt.join(sets, "id")
+        .groupBy("group", "low", "high")
+        .applyInArrow(_linked(percent), "a long, b long")
         .distinct()
     )
+
+
+def _linked(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, label, own = (np.asarray(table[c]) for c in ("id", "class", "own"))
+        lists = table["set"].combine_chunks()
+        bounds, values = np.asarray(lists.offsets).astype(np.int64), np.asarray(lists.values)
+        sizes = np.diff(bounds)
+        within = bool((own == own[0]).all())
+        labels, where, many = np.unique(label, return_inverse=True, return_counts=True)
+        order = np.argsort(-many[where] * len(labels) - where, kind="stable")  # the largest class first
+        a, b = [], []
+        for k, one in enumerate(order.tolist()):
+            before = order[:k]
+            fits = (label[before] != label[one]) & (within | (own[before] != own[one]))
+            fits &= np.minimum(sizes[before], sizes[one]) * 100 >= np.maximum(sizes[before], sizes[one]) * percent
+            before = before[fits]
+            if not len(before):
+                continue
+            length = sizes[before]
+            ends = np.cumsum(length)
+            at = np.repeat(bounds[before] - (ends - length), length) + np.arange(ends[-1])
+            mine = np.sort(values[bounds[one] : bounds[one + 1]])
+            found = np.searchsorted(mine, values[at])
+            same = mine[np.minimum(found, len(mine) - 1)] == values[at]
+            common = np.add.reduceat(same, ends - length, dtype=np.int64)
+            near = before[common * 100 >= (length + len(mine) - common) * percent]
+            a += np.minimum(ids[near], ids[one]).tolist()
+            b += np.maximum(ids[near], ids[one]).tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
