@@ -102,8 +102,11 @@ def _sets(size: int):
 
 
 def _sets_of(wanted: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Full shingle sets of the documents in ``wanted`` (column ``id``)."""
-    chosen = texts.join(wanted.distinct(), "id", "left_semi").select("id", "text")
+    """Full shingle sets of the documents in ``wanted`` (column ``id``).
+
+    The wanted ids grow with the corpus, so they are dealt out, not broadcast.
+    """
+    chosen = texts.join(wanted.distinct().hint("shuffle_hash"), "id", "left_semi").select("id", "text")
     return materialize(chosen.mapInArrow(_sets(size), "id long, set array<long>").dropDuplicates(["id"]), "sets")
 
 
