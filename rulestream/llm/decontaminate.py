@@ -144,7 +144,8 @@ def benchmark_matches(
     in the best window), ``question`` and ``answer`` (shares of their word runs),
     one row per document and item. A match needs ``threshold`` and, for both
     question and answer, ``overlap``. Null and blank texts and items match
-    nothing; rows without an id are left out; other columns are not read.
+    nothing; rows without an id are left out; other columns are not read. Items
+    of more than 64 words are cut into parts, and one part found is a match.
 
     The index is sent to every task. It holds at most 50,000 items; a longer
     list is searched in several passes.

@@ -62,8 +62,8 @@ class Tables:
             out.append(code)
         return np.stack(out, axis=1)
 
-    def probes(self, queries: np.ndarray, table: int) -> np.ndarray:
-        """Which buckets each query visits."""
+    def probes(self, queries: np.ndarray, table: int, least: int) -> np.ndarray:
+        """Which buckets each query visits: at least ``least`` vectors, if there are as many."""
         rest = np.zeros((len(queries), 1))  # a query looks for the direction, not for its own length
         size = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
         p = np.hstack([queries / size * self.longest, rest]) @ self.directions[table]
@@ -73,7 +73,7 @@ class Tables:
         order = np.argsort(np.square(gap).sum(axis=2), axis=1, kind="stable")
         before = np.cumsum(self.held[table][order], axis=1) - self.held[table][order]
         visit = np.zeros(order.shape, dtype=bool)
-        np.put_along_axis(visit, order, before < SHARE * self.held[table].sum(), axis=1)
+        np.put_along_axis(visit, order, before < max(SHARE * self.held[table].sum(), least), axis=1)
         return visit & (self.held[table] > 0)
 
 
@@ -144,7 +144,7 @@ def nearest(
                 part = batch.slice(start, 512)
                 q = _matrix(part.column(1))
                 for t in range(TABLES):
-                    who, cell = np.nonzero(tables.probes(q, t))
+                    who, cell = np.nonzero(tables.probes(q, t, 20 * k))
                     many = blocks[t][cell]
                     who, cell = np.repeat(who, many), np.repeat(cell, many)
                     block = np.arange(len(who)) - np.repeat(np.cumsum(many) - many, many)
@@ -178,7 +178,7 @@ def nearest(
             if len(c) > k:
                 least = np.partition(rough, len(c) - k, axis=1)[:, len(c) - k]
             else:
-                least = np.full(len(some), -np.finfo(float).max)
+                least = np.full(len(some), -1e300)
             who, what = np.nonzero((rough >= (least - 1e-9 * (1 + np.abs(least)))[:, None]) & (rough > -np.inf))
             exact = _scores(v[some][who], v[c][what])
             order = np.lexsort((ids[c][what], -exact, who))
