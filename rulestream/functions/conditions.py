@@ -85,7 +85,8 @@ def value_condition(operator: str, x: float, value: Column | str = "value") -> C
     """The value condition ``value <operator> x`` for a fixed operator.
 
     For a numeric operand the tolerant forms also carry the plain range they
-    imply (``value >= x - 0.001`` for ``>=``, for example). It changes no
+    imply, widened so that rounding cannot drop an edge value (``value >= x -
+    0.002`` for ``>=``, for example). It changes no
     result, but a plain comparison reaches the parquet scan, where row groups
     whose statistics rule it out are skipped.
     """
@@ -96,9 +97,9 @@ def value_condition(operator: str, x: float, value: Column | str = "value") -> C
         return cond
     v = _col(value)
     if operator in (">=", "=="):
-        cond = (v >= F.lit(float(x) - TOLERANCE)) & cond
+        cond = (v >= F.lit(float(x) - 2 * TOLERANCE)) & cond
     if operator in ("<=", "=="):
-        cond = (v <= F.lit(float(x) + TOLERANCE)) & cond
+        cond = (v <= F.lit(float(x) + 2 * TOLERANCE)) & cond
     return cond
 
 

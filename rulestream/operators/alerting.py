@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulestream.functions.checks import RULE_OPERATORS, threshold_check
@@ -357,3 +357,32 @@ def proposed_rule(spark, applied_on: dict | None, operator: str, threshold: floa
         "rule_id string, scope_space string, scope_region string, operator string, threshold double",
     )
 
+
+
+def silences(current_rules: DataFrame, readings: DataFrame, now: Column, hours: int) -> DataFrame:
+    """Stretches of more than ``hours`` in which a current rule met no reading.
+
+    Readings are first rolled up to their earliest and latest time per building,
+    room and block of that many hours: a longer gap never lies within a block.
+    What remains per rule is bounded by the calendar.
+    """
+    seen = readings.where(F.col("ts").isNotNull() & F.col("reading").isNotNull())
+    blocks = seen.groupBy("space_id", "region_id", F.window("ts", f"{hours} hours").start.alias("block")).agg(
+        F.min("ts").alias("low"), F.max("ts").alias("high")
+    )
+    met = match_current(current_rules, blocks).groupBy(F.col("r_rule_id").alias("rule_id"), "block").agg(
+        F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    rules = current_rules.where(F.col("ts") < now).select("rule_id", "scope_space", "scope_region", F.col("ts").alias("since"))
+    times = (
+        met.join(rules, "rule_id")
+        .where((F.col("high") > F.col("since")) & (F.col("low") < now))
+        .select("rule_id", "scope_space", "scope_region", "since", F.greatest("low", "since").alias("low"), F.least("high", now).alias("high"))
+        .unionByName(rules.withColumn("low", now).withColumn("high", now))
+    )
+    before = F.lag("high").over(Window.partitionBy("rule_id").orderBy("low", "high"))
+    gaps = times.withColumn("silent_from", F.coalesce(before, F.col("since")))
+    long_enough = F.unix_micros("low") - F.unix_micros("silent_from") > hours * 3_600_000_000
+    return gaps.where(long_enough).select(
+        "rule_id", "silent_from", F.col("low").alias("silent_until"), (F.col("low") == now).alias("ongoing"), "scope_space", "scope_region"
+    )

@@ -35,7 +35,7 @@ class InvalidChanges(ValueError):
 # NaN / Infinity / +Infinity / -Infinity, surrounded by optional white space.
 VALUE_OPERAND_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*$"
 # A TIMESTAMP operand: h:mm:ss or hh:mm:ss, hour 0-23.
-CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 FILTER_IDENTITY = ("region_id", "filter_id")
 RULE_IDENTITY = ("rule_id",)

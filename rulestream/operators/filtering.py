@@ -249,3 +249,37 @@ def timeline(filters: Filters) -> DataFrame:
     starts = starts.select("region_id", "t", "filter_ids")
     runs = cl.neighbour(starts, ["region_id"], ["t"], hour, ["t"], "next", "s_")
     return runs.select("region_id", F.col("t").alias("valid_from"), F.col("s_t").alias("valid_to"), "filter_ids")
+
+
+def rollout(filters: Filters, metrics: DataFrame, proposed: Column, filter_id: str) -> DataFrame:
+    """Per region, metrics that pass the current filters now and with a proposed
+    one, which replaces a filter of the same id.
+
+    The filters of a region travel as one array, so every metric is judged once
+    and only its region's counts are shuffled.
+    """
+
+    def fails(side: str) -> Column:
+        return F.coalesce(
+            F.exists(side, lambda f: ~filter_holds(f["f_kind"], f["f_op"], f["f_x"], f["f_cut"], "value", "ts")), F.lit(False)
+        )
+
+    rule = F.struct("f_kind", "f_op", "f_x", "f_cut")
+    same = F.col("f_filter_id") == filter_id
+    side = prefixed(filters.current()).groupBy("f_region").agg(
+        F.collect_list(F.when(~same, rule)).alias("_others"), F.collect_list(F.when(same, rule)).alias("_replaced")
+    )
+    side = pin(side)
+    lean = metrics.where(F.col("region_id").isNotNull()).select("region_id", "ts", "value")
+    judged = lean.join(broadcast_if_small(side, side.count()), F.col("region_id") == F.col("f_region"), "left").select(
+        "region_id",
+        (~fails("_others") & ~fails("_replaced")).alias("now"),
+        (~fails("_others") & F.coalesce(proposed, F.lit(False))).alias("then"),
+    )
+    return judged.groupBy("region_id").agg(
+        F.count(F.lit(1)).alias("metrics"),
+        F.count_if("now").alias("passing_now"),
+        F.count_if("then").alias("passing_then"),
+        F.count_if(F.col("now") & ~F.col("then")).alias("newly_dropped"),
+        F.count_if(F.col("then") & ~F.col("now")).alias("newly_passing"),
+    )

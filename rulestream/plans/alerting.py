@@ -272,3 +272,12 @@ def approx_window_average_quantiles_by_rule(spark: SparkSession, folder: str) ->
         F.col("_q")[1].alias("p95"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def silent_rule_scopes(
+    spark: SparkSession, folder: str, now: str = "2026-02-17 00:00:00", hours: int = 6
+) -> DataFrame:
+    """Stretches in which a current rule received no reading. An empty window
+    never fires, so a rule that warns of low values is silent when it matters."""
+    readings = read_table(spark, folder, "space_readings")
+    return al.silences(rules_of(spark, folder).current(), readings, F.lit(f"{now}+00:00").cast("timestamp"), hours)

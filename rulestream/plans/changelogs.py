@@ -20,27 +20,52 @@ def rules_of(spark: SparkSession, folder: str, on_invalid: str = "skip") -> Rule
     return Rules(read_table(spark, folder, "rule_changes"), on_invalid=on_invalid)
 
 
-def _with_quarantine(spark: SparkSession, checked: DataFrame, name: str, quarantine: str | None) -> DataFrame:
-    """Land the invalid changes (whole rows and reason) as a quarantine table
-    and return the verdict of every change."""
-    land(checked.where(~F.col("valid")), quarantine or new_run_dir(spark, name))
+def _with_quarantine(
+    spark: SparkSession, checked: DataFrame, name: str, quarantine: str | None, on_invalid: str
+) -> DataFrame:
+    """Land the invalid changes (whole rows and reason) as a quarantine table,
+    then fail or go on."""
+    path = quarantine or new_run_dir(spark, name)
+    invalid = land(checked.where(~F.col("valid")), path)
+    if on_invalid == "fail" and not invalid.isEmpty():
+        raise cl.InvalidChanges(f"{invalid.count()} invalid changes, listed in {path}")
     return checked
 
 
-def validate_filter_changes(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Every distinct filter change with ``valid`` and the first failing reason;
-    the invalid ones are also landed in a quarantine table."""
-    checked = filters_of(spark, folder).validated.select(
-        "seq", "region_id", "filter_id", "is_active", "valid", "reason"
+def validate_filter_changes(
+    spark: SparkSession, folder: str, quarantine: str | None = None, on_invalid: str = "fail"
+) -> DataFrame:
+    """Every distinct filter change with ``valid`` and the first failing reason.
+
+    Invalid changes are landed whole in a quarantine table, from which they can
+    be repaired. Then the job fails if there are any, or returns all verdicts
+    with ``on_invalid="skip"``.
+    """
+    checked = _with_quarantine(
+        spark, filters_of(spark, folder).validated, "filter_changes_quarantine", quarantine, on_invalid
     )
-    return _with_quarantine(spark, checked, "filter_changes_quarantine", quarantine)
+    return checked.select("seq", "region_id", "filter_id", "is_active", "valid", "reason")
+
 
+def filter_change_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every filter change, whether or not all are valid."""
+    return validate_filter_changes(spark, folder, on_invalid="skip")
 
-def validate_rule_changes(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+
+def validate_rule_changes(
+    spark: SparkSession, folder: str, quarantine: str | None = None, on_invalid: str = "fail"
+) -> DataFrame:
     """Every distinct rule change with ``valid`` and the first failing reason;
-    the invalid ones are also landed in a quarantine table."""
-    checked = rules_of(spark, folder).validated.select("seq", "rule_id", "is_active", "valid", "reason")
-    return _with_quarantine(spark, checked, "rule_changes_quarantine", quarantine)
+    quarantine and ``on_invalid`` as in ``validate_filter_changes``."""
+    checked = _with_quarantine(
+        spark, rules_of(spark, folder).validated, "rule_changes_quarantine", quarantine, on_invalid
+    )
+    return checked.select("seq", "rule_id", "is_active", "valid", "reason")
+
+
+def rule_change_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The verdict on every rule change, whether or not all are valid."""
+    return validate_rule_changes(spark, folder, on_invalid="skip")
 
 
 def current_filters(spark: SparkSession, folder: str, on_invalid: str = "skip") -> DataFrame:
@@ -108,3 +133,13 @@ def colliding_rule_keys(spark: SparkSession, folder: str) -> DataFrame:
     return a.join(b, (F.col("alert_key") == F.col("key_b")) & (F.col("rule_a") < F.col("rule_b"))).select(
         "rule_a", "rule_b", "alert_key"
     )
+
+
+def filters_in_force_at(spark: SparkSession, folder: str, at: str = "2026-02-10 12:00:00") -> DataFrame:
+    """The filters in force in each region at one instant (UTC), to answer why
+    a single metric was dropped or kept. A change at exactly that instant counts."""
+    t = F.lit(f"{at}+00:00").cast("timestamp")
+    open_then = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (F.col("valid_to") > t))
+    return filters_of(spark, folder).versions().where(F.col("is_active") & open_then).select(
+        "region_id", "filter_id", "seq", "valid_from", "valid_to", "filter_type", "operator", "operand"
+    )

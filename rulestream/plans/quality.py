@@ -70,7 +70,7 @@ def sensors_in_several_regions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_distinct_sensors_by_region_day(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_sensors_by_region_day(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
     """Rows and an estimate of distinct sensors per region and UTC day (HyperLogLog++)."""
     m = read_table(spark, folder, "sensor_metrics")
     return m.groupBy("region_id", day_of("ts").alias("day")).agg(

@@ -22,7 +22,6 @@ def shared_dir(spark: SparkSession) -> str:
     """
     conf = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(OWN_DIR_CONF, None)
     if conf:
-        _ensure_rdd_checkpoint_dir(spark, conf)
         return conf.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
@@ -31,16 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
         )
     path = tempfile.mkdtemp(prefix="rulestream-")
     spark.conf.set(OWN_DIR_CONF, path)
-    _ensure_rdd_checkpoint_dir(spark, path)
     return path
 
 
-def _ensure_rdd_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(path, "rdd"))
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -9,6 +9,7 @@ fails the job instead of silently turning into nulls.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, MapType, StructType
@@ -35,24 +36,31 @@ def _same_type(a: DataType, b: DataType) -> bool:
 
 
 def check_schema(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Fail when the parquet footers at ``path`` differ from ``schema``.
+    """Fail when the footer of any parquet file at ``path`` differs from ``schema``.
 
-    Only footers are read. Extra columns in the files are allowed (they are
-    projected away); a missing column or a different type is an error.
+    Every file is looked at by itself: in a merged schema, a column that one
+    file lacks would go unnoticed and be read as nulls. Footers are read in
+    tasks, several files at a time.
     """
-    found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    by_name = {f.name: f.dataType for f in found.fields}
-    problems = []
-    for field in schema.fields:
-        if field.name not in by_name:
-            problems.append(f"missing column {field.name}")
-        elif not _same_type(by_name[field.name], field.dataType):
-            problems.append(
-                f"{field.name} is {by_name[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+    declared = {f.name: f.dataType for f in schema.fields}
+
+    def problems(file: str) -> list[str]:
+        found = {f.name: f.dataType for f in spark.read.parquet(file).schema.fields}
+        return (
+            [f"{file}: missing column {name}" for name in declared if name not in found]
+            + [f"{file}: undeclared column {name}" for name in found if name not in declared]
+            + [
+                f"{file}: {name} is {found[name].simpleString()}, declared {kind.simpleString()}"
+                for name, kind in declared.items()
+                if name in found and not _same_type(found[name], kind)
+            ]
+        )
+
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    with ThreadPoolExecutor(16) as pool:
+        wrong = [problem for each in pool.map(problems, files) for problem in each]
+    if wrong:
+        raise SchemaMismatch("; ".join(wrong[:20]))
 
 
 def read_table(

@@ -33,7 +33,7 @@ def _merge_stream(
         if fs.exists(spark, f"{prev}/_SUCCESS"):
             incoming = spark.read.parquet(prev).select(*columns).unionByName(incoming)
         merged = cl.latest_per_identity(incoming, identity).select(*columns)
-        write_table(merged.coalesce(1), f"{out}/table/v={batch_id}")
+        write_table(merged, f"{out}/table/v={batch_id}")
 
     run_until_drained(changes.writeStream.foreachBatch(each_batch), f"{out}/_checkpoint")
     versions = [int(n.split("=", 1)[1]) for n in fs.list_names(spark, f"{out}/table") if n.startswith("v=")]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rulestream.operators.changelog import InvalidChanges
 from rulestream.operators.changelog import InvalidChanges
 from rulestream.operators.filtering import Filters, apply_filters
 from rulestream.plans import filtering as pf
@@ -149,5 +150,8 @@ def test_validation_lands_a_quarantine(spark, folder):
     from rulestream.plans import changelogs
 
     q = os.path.join(folder, "quarantine")
-    assert changelogs.validate_filter_changes(spark, folder, quarantine=q).where("NOT valid").count() == 1
-    assert [r.reason for r in spark.read.parquet(q).collect()] == ["bad_operand"]
+    checked = changelogs.validate_filter_changes(spark, folder, quarantine=q, on_invalid="skip")
+    assert checked.where("NOT valid").count() == 1
+    assert [(r.reason, r.operand) for r in spark.read.parquet(q).collect()] == [("bad_operand", "abc")]
+    with pytest.raises(InvalidChanges):
+        changelogs.validate_filter_changes(spark, folder)
