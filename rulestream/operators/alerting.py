@@ -205,7 +205,8 @@ def rollup(readings: DataFrame, size: str | int = "1 minute", cuts: DataFrame |
     """Readings per ``(space_id, region_id, window_start, seg_start)``.
 
     ``rows`` counts rows, ``n`` non-null readings (NaN included), ``total``
-    their sum and ``last_ts`` their latest time. Without ``cuts`` a window is
+    their sum and ``last_ts`` their latest time; ``seen_ts`` is the latest time
+    of any row. Without ``cuts`` a window is
     one segment; with them (see :meth:`Rules.change_points`) a window is split
     at each change instant and ``seg_start`` is the start of the part.
     """
@@ -226,6 +227,7 @@ def rollup(readings: DataFrame, size: str | int = "1 minute", cuts: DataFrame |
         F.count("reading").alias("n"),
         F.sum("reading").alias("total"),
         F.max(F.when(has, F.col("ts"))).alias("last_ts"),
+        F.max("ts").alias("seen_ts"),
     )
 
 
@@ -296,6 +298,15 @@ def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | N
     )
 
 
+def room_sums_as_of(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
+    """Per rule scope, window, building and room: rows, n, total and last_ts of
+    the readings matched by the versions in force at each reading's time."""
+    fanned = scope_columns(rules.match(rollup(readings, size, rules.change_points(size)), F.col("seg_start")))
+    return fanned.groupBy("rule_id", "scope_space", "scope_region", "window_start", "space_id", "region_id").agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts")
+    )
+
+
 def alerts_as_of(
     rules: Rules,
     readings: DataFrame,
@@ -309,21 +320,39 @@ def alerts_as_of(
 # ---------------------------------------------------------------- snapshot
 
 
+class CurrentRules:
+    """Current rules (``rule_id, scope_space, scope_region, operator,
+    threshold``), prepared once for matching rows and checking windows."""
+
+    def __init__(self, current_rules: DataFrame) -> None:
+        rules = prefixed(current_rules.withColumn("seq", F.lit(0).cast("long")))
+        self.side = pin(rules.withColumn("_rs_vkey", rule_scope_key()))
+        stats = self.side.groupBy("r_shape").agg(F.count(F.lit(1)).alias("c")).collect()
+        self.shapes = {r["r_shape"] for r in stats}
+        self.rows = sum(r["c"] for r in stats)
+
+    def match(self, parts: DataFrame) -> DataFrame:
+        """Rows with ``space_id`` and ``region_id`` joined to the rules whose
+        scope covers them: one equi join on the scope key, one probe per shape."""
+        if not self.shapes:
+            return parts.join(self.side.drop("_rs_vkey"), F.lit(False), "inner")
+        probed = parts.withColumn("_rs_probe", F.explode(F.array(*reading_probes(self.shapes))))
+        side = broadcast_if_small(self.side, self.rows)
+        return probed.join(side, F.col("_rs_probe") == F.col("_rs_vkey"), "inner").drop("_rs_probe", "_rs_vkey")
+
+    def check(self, aggregates: DataFrame) -> DataFrame:
+        """Aggregates with the operator and threshold their rule has now;
+        those whose rule is gone are left out."""
+        side = self.side.select(F.col("r_rule_id").alias("rule_id"), "r_op", "r_threshold")
+        return aggregates.join(broadcast_if_small(side, self.rows), "rule_id")
+
+    def release(self) -> None:
+        self.side.unpersist()
+
+
 def match_current(current_rules: DataFrame, parts: DataFrame) -> DataFrame:
-    """Join rows with ``space_id`` and ``region_id`` to the current rules
-    (``rule_id, scope_space, scope_region, operator, threshold``) whose scope
-    covers them: one equi join on the scope key, one probe per shape."""
-    side = pin(
-        prefixed(current_rules.withColumn("seq", F.lit(0).cast("long"))).withColumn("_rs_vkey", rule_scope_key())
-    )
-    stats = side.groupBy("r_shape").agg(F.count(F.lit(1)).alias("c")).collect()
-    shapes = {r["r_shape"] for r in stats}
-    rows = sum(r["c"] for r in stats)
-    if not shapes:
-        return parts.join(side.drop("_rs_vkey"), F.lit(False), "inner")
-    probed = parts.withColumn("_rs_probe", F.explode(F.array(*reading_probes(shapes))))
-    joined = probed.join(broadcast_if_small(side, rows), F.col("_rs_probe") == F.col("_rs_vkey"), "inner")
-    return joined.drop("_rs_probe", "_rs_vkey")
+    """Rows joined to the current rules whose scope covers them."""
+    return CurrentRules(current_rules).match(parts)
 
 
 def window_aggregates_snapshot(current_rules: DataFrame, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:

@@ -106,6 +106,46 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("_episode")
 
 
+def alert_contributions_by_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Every alert broken down by the building and room of its readings.
+
+    Shows which rooms drove the average of a rule that covers many: ``n`` and
+    ``value`` are the room's readings and their mean, ``alert_n`` and
+    ``alert_value`` the alert's own. The sums per room are written once; the
+    alerts are built from them.
+    """
+    rules = rules_of(spark, folder)
+    rooms = materialize(al.room_sums_as_of(rules, readings_of(spark, folder)), "room_sums")
+    alerts = al.fire_as_of(rules, al.merge_parts(rooms, "1 minute"))
+    alert = alerts.select(
+        *[F.col(c).alias(f"a_{c}") for c in ("rule_id", "scope_space", "scope_region", "window_start")],
+        F.col("n").alias("alert_n"),
+        F.col("value").alias("alert_value"),
+        "operator",
+        "threshold",
+    )
+    same = (
+        (F.col("rule_id") == F.col("a_rule_id"))
+        & (F.col("window_start") == F.col("a_window_start"))
+        & F.col("scope_space").eqNullSafe(F.col("a_scope_space"))
+        & F.col("scope_region").eqNullSafe(F.col("a_scope_region"))
+    )
+    return rooms.where("n > 0").join(alert, same).select(
+        "rule_id",
+        "scope_space",
+        "scope_region",
+        "window_start",
+        "space_id",
+        "region_id",
+        "n",
+        (F.col("total") / F.col("n")).alias("value"),
+        "alert_n",
+        "alert_value",
+        "operator",
+        "threshold",
+    )
+
+
 def first_alert_per_rule(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest alert of each rule (ties: smallest scope, nulls first)."""
     alerts = replay_alerting_as_of(spark, folder)

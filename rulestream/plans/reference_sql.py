@@ -311,6 +311,15 @@ FROM a FULL OUTER JOIN s ON a.rule_id = s.rule_id AND a.scope_space IS NOT DISTI
   AND a.scope_region IS NOT DISTINCT FROM s.scope_region AND a.window_start = s.window_start
 WHERE a.rule_id IS NULL OR s.rule_id IS NULL"""
 )
+EPISODE_STARTS_SNAPSHOT_SQL = "WITH al AS (" + ALERTS_SNAPSHOT_SQL + """)
+SELECT * FROM al WHERE NOT EXISTS (SELECT 1 FROM al b WHERE b.rule_id = al.rule_id AND b.window_end = al.window_start
+  AND b.scope_space IS NOT DISTINCT FROM al.scope_space AND b.scope_region IS NOT DISTINCT FROM al.scope_region)"""
+ALERT_CONTRIBUTIONS_BY_ROOM_SQL = "WITH al AS (" + ALERTS_AS_OF_SQL + "), fo AS (" + RULE_SCOPE_FANOUT_SQL + """)
+SELECT al.rule_id, al.scope_space, al.scope_region, al.window_start, fo.space_id, fo.region_id, count(*) AS n, avg(fo.reading) AS value,
+  al.n AS alert_n, al.value AS alert_value, al.operator, al.threshold
+FROM al JOIN fo ON fo.rule_id = al.rule_id AND fo.ts >= al.window_start AND fo.ts < al.window_end AND fo.reading IS NOT NULL
+  AND fo.scope_space IS NOT DISTINCT FROM al.scope_space AND fo.scope_region IS NOT DISTINCT FROM al.scope_region
+GROUP BY ALL"""
 RULE_MATCH_STATS_SQL = (
     "WITH al AS (" + ALERTS_AS_OF_SQL + "), ag AS (" + RULE_WINDOW_AGGREGATES_SQL + "), fo AS (" + RULE_SCOPE_FANOUT_SQL + "),\n"
     + _RULE_CHANGES.strip().rstrip(",")
