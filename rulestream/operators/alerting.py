@@ -12,8 +12,9 @@ over raw readings. Matching is one equi join on a scope key: a rule's key is
 its shape (building and room, building only, room only, neither) with the ids
 it names, and each row probes the key every present shape would give it, so
 no theta join is needed.
-In ``as_of`` mode a rollup cell is split at the instants where some rule
-changes inside the window, so every part sees one fixed set of rule versions.
+In ``as_of`` mode the rollup meets the rule versions in force for its whole
+window. Versions that start or end inside a window are few; only they meet the
+raw readings, and only those of the windows they change in.
 """
 
 from __future__ import annotations
@@ -124,6 +125,7 @@ class Rules:
         self.bucket = bucket
         self._index: InForce | None = None
         self._versions: DataFrame | None = None
+        self._active: DataFrame | None = None
 
     def versions(self) -> DataFrame:
         if self._versions is None:
@@ -133,41 +135,46 @@ class Rules:
     def current(self) -> DataFrame:
         return cl.with_alert_key(cl.current(self.valid, cl.RULE_IDENTITY))
 
+    def active(self) -> DataFrame:
+        """Active versions, kept for the lookups built from them."""
+        if self._active is None:
+            self._active = pin(prefixed(self.versions().where("is_active")))
+        return self._active
+
     def index(self) -> InForce:
         """Active versions in event time, prepared once for both lookups:
         matching readings by scope, and the check when a window closes."""
         if self._index is None:
-            active = prefixed(self.versions().where("is_active"))
-            self._index = InForce(active, bucket=self.bucket, group="r_shape")
+            self._index = InForce(self.active(), bucket=self.bucket, group="r_shape")
         return self._index
 
     def release(self) -> None:
         if self._index is not None:
             self._index.release()
+        if self._active is not None:
+            self._active.unpersist()
 
     def probes(self) -> list[Column]:
         return reading_probes(self.index().groups)
 
-    def match(self, facts: DataFrame, at: Column, how: str = "inner") -> DataFrame:
+    def match(self, facts: DataFrame, at: Column, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """Facts with ``space_id``/``region_id`` against rule scopes in force at ``at``."""
-        return self.index().join(facts, at=at, key=rule_scope_key(), probes=self.probes(), how=how)
+        return self.index().join(facts, at=at, key=rule_scope_key(), probes=self.probes(), how=how, condition=condition)
 
     def check_at(self, facts: DataFrame, at: Column) -> DataFrame:
         """Facts with ``rule_id`` paired with that rule's version in force at ``at``."""
         return self.index().join(facts, at=at, key=F.col("r_rule_id"), probes=[F.col("rule_id")])
 
-    def change_points(self, size: str | int) -> DataFrame:
-        """Windows in which some rule changes strictly inside, with the sorted
-        change instants: the only places where a window sees two rule sets."""
-        t = F.col("ts")
-        starts = window_start(t, size)
-        return (
-            self.valid.select("ts")
-            .distinct()
-            .where(t != starts)
-            .groupBy(starts.alias("c_window"))
-            .agg(F.array_sort(F.collect_list("ts")).alias("cuts"))
-        )
+    def partial_windows(self, size: str | int) -> DataFrame:
+        """Active versions with each window they are in force in for a part
+        only: at most the one they start in and the one they end in."""
+        since, until = F.col("valid_from"), F.col("valid_to")
+        edges = F.array_distinct(F.array_compact(F.array(window_start(since, size), window_start(until, size))))
+        at = self.active().withColumn("p_window", F.explode(edges))
+        start, end = F.col("p_window"), window_end("p_window", size)
+        touches = (since < end) & (until.isNull() | ((until > start) & (until > since)))
+        whole = (since <= start) & (until.isNull() | (until >= end))
+        return at.where(touches & ~whole).withColumn("p_key", rule_scope_key())
 
 
 def scope_columns(fanned: DataFrame) -> DataFrame:
@@ -201,32 +208,19 @@ def unmatched(rules: Rules, readings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- rollups
 
 
-def rollup(readings: DataFrame, size: str | int = "1 minute", cuts: DataFrame | None = None) -> DataFrame:
-    """Readings per ``(space_id, region_id, window_start, seg_start)``.
+def rollup(readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
+    """Readings per ``(space_id, region_id, window_start)``.
 
     ``rows`` counts rows, ``n`` non-null readings (NaN included), ``total``
     their sum and ``last_ts`` their latest time; ``seen_ts`` is the latest time
-    of any row. Without ``cuts`` a window is
-    one segment; with them (see :meth:`Rules.change_points`) a window is split
-    at each change instant and ``seg_start`` is the start of the part.
+    of any row.
     """
-    r = readings.where(F.col("ts").isNotNull()).select(
-        "space_id", "region_id", "ts", "reading", window_start("ts", size).alias("window_start")
-    )
-    seg = F.col("window_start")
-    if cuts is not None:
-        cuts = pin(cuts)
-        changed = cuts.count()
-        if changed:
-            side = broadcast_if_small(cuts, changed)
-            r = r.join(side, r["window_start"] == side["c_window"], "left")
-            seg = F.coalesce(F.array_max(F.filter(F.col("cuts"), lambda c: c <= F.col("ts"))), seg)
-    has = F.col("reading").isNotNull()
-    return r.groupBy("space_id", "region_id", "window_start", seg.alias("seg_start")).agg(
+    timed = readings.where(F.col("ts").isNotNull())
+    return timed.groupBy("space_id", "region_id", window_start("ts", size).alias("window_start")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("reading").alias("n"),
         F.sum("reading").alias("total"),
-        F.max(F.when(has, F.col("ts"))).alias("last_ts"),
+        F.max(F.when(F.col("reading").isNotNull(), F.col("ts"))).alias("last_ts"),
         F.max("ts").alias("seen_ts"),
     )
 
@@ -252,12 +246,48 @@ def merge_parts(fanned: DataFrame, size: str | int, carry: list[str] = ()) -> Da
     )
 
 
+PART_COLUMNS = [
+    "rule_id", "scope_space", "scope_region", "window_start", "space_id", "region_id", "rows", "n", "total", "last_ts",
+]
+
+
+def matched_parts(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
+    """Sums of readings under each rule version that covered them at their time.
+
+    A version in force for a whole window takes the rollup of its scope. One
+    that starts or ends inside the window takes single readings, so a change
+    of one rule costs nothing for the others.
+    """
+    whole = rules.match(
+        rollup(readings, size),
+        F.col("window_start"),
+        condition=F.col("valid_to").isNull() | (F.col("valid_to") >= window_end("window_start", size)),
+    )
+    parts = scope_columns(whole).select(*PART_COLUMNS)
+    partial = pin(rules.partial_windows(size))
+    changed = partial.count()
+    if not changed:
+        return parts
+    windows = broadcast_if_small(partial.select(F.col("p_window").alias("window_start")).distinct(), changed)
+    timed = readings.where(F.col("ts").isNotNull()).withColumn("window_start", window_start("ts", size))
+    probed = timed.join(windows, "window_start", "left_semi").withColumn("p_probe", F.explode(F.array(*rules.probes())))
+    in_force = (F.col("valid_from") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+    same = (F.col("p_probe") == F.col("p_key")) & (F.col("window_start") == F.col("p_window")) & in_force
+    has = F.col("reading").isNotNull()
+    single = scope_columns(probed.join(broadcast_if_small(partial, changed), same)).select(
+        *PART_COLUMNS[:6],
+        F.lit(1).cast("long").alias("rows"),
+        has.cast("long").alias("n"),
+        F.col("reading").alias("total"),
+        F.when(has, F.col("ts")).alias("last_ts"),
+    )
+    return parts.unionByName(single)
+
+
 def window_aggregates_as_of(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
     """Per rule scope and window: rows, n, total, value and last_ts of the
     readings matched by the versions in force at each reading's time."""
-    parts = rollup(readings, size, rules.change_points(size))
-    fanned = rules.match(parts, F.col("seg_start"))
-    return merge_parts(scope_columns(fanned), size)
+    return merge_parts(matched_parts(rules, readings, size), size)
 
 
 def fire_as_of(
@@ -301,8 +331,7 @@ def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | N
 def room_sums_as_of(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
     """Per rule scope, window, building and room: rows, n, total and last_ts of
     the readings matched by the versions in force at each reading's time."""
-    fanned = scope_columns(rules.match(rollup(readings, size, rules.change_points(size)), F.col("seg_start")))
-    return fanned.groupBy("rule_id", "scope_space", "scope_region", "window_start", "space_id", "region_id").agg(
+    return matched_parts(rules, readings, size).groupBy(*PART_COLUMNS[:6]).agg(
         F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts")
     )
 
