@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulestream.functions.timecols import day_of, window_end, window_start
-from rulestream.operators.arrival import FILE, ROW, seen_before, with_arrival
+from rulestream.operators.arrival import seen_before, with_arrival
 from rulestream.session import new_run_dir
 from rulestream.sources import messages as msg
 from rulestream.sources.tables import land, read_table
@@ -126,7 +126,9 @@ LATENESS_BANDS = [
 ]
 
 
-def late_sensor_metrics(spark: SparkSession, folder: str, chunk_rows: int = 1_000_000) -> DataFrame:
+def late_sensor_metrics(
+    spark: SparkSession, folder: str, chunk_rows: int = 1_000_000, slack_hours: int = 72
+) -> DataFrame:
     """How late metrics arrive behind the event time already seen.
 
     lateness = (latest ts among earlier arrivals) - ts, in seconds, 0 when the
@@ -134,13 +136,21 @@ def late_sensor_metrics(spark: SparkSession, folder: str, chunk_rows: int = 1_00
     band's largest lateness, and ``covered``, the share of timed rows an
     allowance of the band's upper bound would keep. Rows without ts form the
     band ``no_time``.
+
+    A broken clock must not make every later row look late. Times more than
+    ``slack_hours`` outside the middle 98 % of all times form the band
+    ``implausible`` and do not advance the event time seen.
     """
-    m = with_arrival(read_table(spark, folder, "sensor_metrics").select("ts"))
+    metrics = read_table(spark, folder, "sensor_metrics").select("ts")
+    middle = metrics.agg(F.percentile_approx(F.unix_micros("ts"), [0.01, 0.99], 10000)).first()[0] or [0, 0]
+    slack = slack_hours * 3_600_000_000
+    plausible = F.unix_micros("ts").between(middle[0] - slack, middle[1] + slack)
+    m = with_arrival(metrics.withColumn("timed", F.col("ts").isNotNull()).withColumn("ts", F.when(plausible, F.col("ts"))))
     seen = seen_before(m, chunk_rows=chunk_rows)
     late = F.greatest(
         (F.unix_micros("seen_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0), F.lit(0.0)
     )
-    band = F.when(F.col("ts").isNull(), "no_time")
+    band = F.when(~F.col("timed"), "no_time").when(F.col("ts").isNull(), "implausible")
     upper = F.when(F.col("ts").isNull(), F.lit(None).cast("double"))
     for name, bound in LATENESS_BANDS:
         band = band.when(F.coalesce(late, F.lit(0.0)) <= bound, name)
@@ -150,8 +160,9 @@ def late_sensor_metrics(spark: SparkSession, folder: str, chunk_rows: int = 1_00
     agg = per.groupBy("band", "upper_s").agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.when(F.col("ts").isNotNull(), F.col("lateness_s"))).alias("max_lateness_s")
     )
-    timed = F.when(F.col("band") != "no_time", F.col("rows")).otherwise(0)
-    order = Window.orderBy(F.col("band") == "no_time", F.coalesce("upper_s", F.lit(float("inf"))))
+    judged = ~F.col("band").isin("no_time", "implausible")
+    timed = F.when(judged, F.col("rows")).otherwise(0)
+    order = Window.orderBy(~judged, F.coalesce("upper_s", F.lit(float("inf"))))
     total = Window.partitionBy()
     return agg.select(
         "band",
@@ -162,23 +173,37 @@ def late_sensor_metrics(spark: SparkSession, folder: str, chunk_rows: int = 1_00
     )
 
 
-def late_readings_dropped(spark: SparkSession, folder: str, size: str = "1 minute", chunk_rows: int = 1_000_000) -> DataFrame:
-    """Readings a live one-minute window job with zero allowed lateness drops.
+def late_readings_dropped(
+    spark: SparkSession, folder: str, size: str = "1 minute", files_per_batch: int = 1
+) -> DataFrame:
+    """Readings the live alerting job drops when it reads ``files_per_batch``
+    files per micro-batch, oldest file first.
 
-    A reading is dropped when its window had closed before it arrived: its
-    window end is at or before the latest ts among earlier arrivals. Each row
-    gives the reading, its arrival position, the window and how late it was.
+    A reading is dropped when its window ended at or before the latest ts of
+    earlier micro-batches; readings of the first batch never are. Each row gives
+    the reading, its file, its window and how late it was.
     """
-    r = with_arrival(read_table(spark, folder, "space_readings"))
-    seen = seen_before(r, chunk_rows=chunk_rows)
-    ws = window_start("ts", size)
-    out = seen.withColumn("window_start", ws).withColumn("window_end", window_end("window_start", size))
-    return out.where(F.col("ts").isNotNull() & (F.col("window_end") <= F.col("seen_ts"))).select(
-        *READING_COLUMNS,
-        F.col(FILE).alias("arrival_file"),
-        F.col(ROW).alias("arrival_row"),
-        "window_start",
-        "window_end",
-        "seen_ts",
-        ((F.unix_micros("seen_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)).alias("lateness_s"),
+    readings = read_table(spark, folder, "space_readings").select(
+        *READING_COLUMNS, F.col("_metadata.file_path").alias("arrival_file"), F.col("_metadata.file_modification_time").alias("_at")
+    )
+    files = readings.groupBy("arrival_file", "_at").agg(F.max("ts").alias("_max"))
+    # One row per file: small enough to order as a whole.
+    number = F.row_number().over(Window.orderBy("_at", "arrival_file")) - 1
+    batches = files.withColumn("_batch", F.floor(number / F.lit(files_per_batch)))
+    earlier = Window.orderBy("_batch").rangeBetween(Window.unboundedPreceding, -1)
+    seen = batches.select("arrival_file", F.max("_max").over(earlier).alias("seen_ts")).where("seen_ts IS NOT NULL")
+    start = window_start("ts", size)
+    timed = readings.where(F.col("ts").isNotNull()).withColumn("window_start", start)
+    return (
+        timed.withColumn("window_end", window_end("window_start", size))
+        .join(seen, "arrival_file")
+        .where(F.col("window_end") <= F.col("seen_ts"))
+        .select(
+            *READING_COLUMNS,
+            "arrival_file",
+            "window_start",
+            "window_end",
+            "seen_ts",
+            ((F.unix_micros("seen_ts") - F.unix_micros("ts")) / F.lit(1_000_000.0)).alias("lateness_s"),
+        )
     )

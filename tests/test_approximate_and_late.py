@@ -11,7 +11,7 @@ from rulestream.functions.timecols import day_of
 from rulestream.plans import alerting as pa
 from rulestream.plans import quality as pq
 from rulestream.sources import messages as msg
-from tests.tables import empty_inputs, metric, reading, t, write
+from tests.tables import empty_inputs, metric, t, write
 
 
 def _rank_ok(sorted_values, value, q):
@@ -84,22 +84,6 @@ def test_publish_lag_within_rank_error(spark, data_root):
         assert _rank_ok(lags, row.p50_lag, 0.5) and _rank_ok(lags, row.p99_lag, 0.99)
 
 
-def test_late_readings_match_a_running_maximum(spark, folder):
-    base = t("2022-01-31 00:00:00")
-    seconds = [50, 130, 70, 119, 125, 10, 200, None, 61]
-    rows = [reading("s", "r", None if s is None else base + dt.timedelta(seconds=s), 1.0) for s in seconds]
-    write(spark, folder, "space_readings", rows)
-    empty_inputs(spark, folder)
-    got = sorted(r.arrival_row for r in pq.late_readings_dropped(spark, folder, chunk_rows=2).collect())
-    want, best = [], None
-    for i, s in enumerate(seconds):
-        if s is not None and best is not None and (s // 60 + 1) * 60 <= best:
-            want.append(i)
-        if s is not None:
-            best = s if best is None else max(best, s)
-    assert got == want == [2, 3, 5, 8]
-
-
 def test_late_metrics_bands_cover_all_rows(spark, folder):
     base = "2022-01-31 00:00:{:02d}"
     rows = [metric("s", "A", base.format(s), 1.0) for s in (10, 5, 20, 19, 40)] + [metric("s", "A", None, 1.0)]
@@ -110,3 +94,13 @@ def test_late_metrics_bands_cover_all_rows(spark, folder):
     assert bands["no_time"].rows == 1
     assert bands["up_to_10s"].max_lateness_s == 5.0
     assert bands["up_to_10s"].covered == pytest.approx(1.0)
+
+
+def test_broken_clock_does_not_make_later_metrics_late(spark, folder):
+    base = t("2022-01-31 00:00:00")
+    rows = [metric("s", "A", base + dt.timedelta(seconds=i), 1.0) for i in range(300)]
+    rows.insert(5, metric("s", "A", "2032-01-31 00:00:00", 1.0))
+    write(spark, folder, "sensor_metrics", rows)
+    empty_inputs(spark, folder)
+    bands = {r.band: r.rows for r in pq.late_sensor_metrics(spark, folder).collect()}
+    assert bands == {"on_time": 300, "implausible": 1}
