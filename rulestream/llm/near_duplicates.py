@@ -188,7 +188,10 @@ def near_duplicates(
     sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, shingle_words)
     links = materialize(_confirmed(pairs, sets, percent), "confirmed")
     found = connected_components(links)
-    more = materialize(_links_across(members, found, sets, percent), "across")
+    grouped = _open_groups(members, found)
+    unread = grouped.select("id").distinct().join(sets.select("id"), "id", "left_anti")
+    sets = sets.union(_sets_of(unread, texts, shingle_words))
+    more = materialize(_links_across(grouped, sets, percent), "across")
     if not more.isEmpty():
         found = connected_components(links.union(more))
     of_class = materialize(
@@ -201,12 +204,11 @@ def near_duplicates(
     )
 
 
-def _links_across(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents of one bucket that still lie in different classes.
+def _open_groups(members: DataFrame, found: DataFrame) -> DataFrame:
+    """All members (``group``, ``id``, ``class``) of buckets that hold several classes.
 
     Buckets whose first members are of one class are looked at together, so a
-    document is there once and not once per band. Such a group is compared in
-    blocks of bounded size, and only links leave a task.
+    document is there once and not once per band.
     """
     label = F.coalesce("component", "id")
     placed = members.join(found, "id", "left").select("band", "id", "first", label.alias("class"))
@@ -215,7 +217,15 @@ def _links_across(members: DataFrame, found: DataFrame, sets: DataFrame, percent
     rows = placed.join(split.select("band"), "band").join(firsts, "first", "left")
     grouped = rows.select(F.coalesce("first_class", "first").alias("group"), "id", "class")
     led = rows.select(F.coalesce("first_class", "first").alias("group"), F.col("first").alias("id"), F.coalesce("first_class", "first").alias("class"))
-    grouped = materialize(grouped.union(led).distinct(), "open")
+    return materialize(grouped.union(led).distinct(), "open")
+
+
+def _links_across(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one group that still lie in different classes.
+
+    ``sets`` must hold every document of ``grouped``. A group is compared in
+    blocks of bounded size, and only links leave a task.
+    """
     sizes = grouped.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (

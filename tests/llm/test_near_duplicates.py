@@ -47,6 +47,19 @@ def test_classes_equal_brute_force(spark, documents):
         assert len(found) == len(rows)
 
 
+def test_copies_meet_behind_earlier_shorter_versions(spark, documents):
+    parts = [words(k, 10) for k in range(40)]
+    rows = []
+    for k in range(80):  # each leads some buckets, and none is near the full text
+        kept = sorted(random.Random(k).sample(range(40), 30))
+        rows.append((k, " ".join(w for part in kept for w in parts[part])))
+    full = [w for part in parts for w in part]
+    rows += [(100, " ".join(full)), (101, " ".join([*full[:-4], "other", "last", "few", "words"]))]
+    found = {r.id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(rows), shingle_words=2).collect()}
+    assert found[101][1] == 100
+    assert found == brute_force(rows, 2, 80)
+
+
 def test_empty_table_and_missing_ids(documents):
     assert near_duplicates(documents([])).count() == 0
     found = near_duplicates(documents([(None, "a b c"), (1, "a b c"), (1, "a b c")])).collect()
