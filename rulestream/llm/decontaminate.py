@@ -6,7 +6,8 @@ block-max WAND, bounds decide what is scored at all: common words alone can
 never lift an item over the threshold, so only rarer words open a block of
 items, and a block is scored only where its highest weights could suffice. All
 windows of a few megabytes of text go through these steps together. What is
-retrieved must then hold both the question and the answer, word for word.
+retrieved must then hold most of both the question and the answer, in long runs
+of words or in order with a few words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulestream.llm.text import shingles, slices, word_hashes
+from rulestream.llm.text import IS_SPACE, LOWER, shingles, slices, span_hashes, spans
 
 HALF = 64
 ITEMS_PER_INDEX = 50_000
@@ -26,6 +27,35 @@ ITEMS_PER_BLOCK = 16
 THRESHOLD = 0.5
 OVERLAP = 0.6
 K1, B = 1.2, 0.75
+RUN = 5
+
+_IS_EDGE = IS_SPACE.copy()
+_IS_EDGE[list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")] = True
+
+
+def plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``word_hashes``, without ASCII punctuation at the edges of a word.
+    Words of nothing else stay as they are."""
+    data = LOWER[data]
+    starts, ends = spans(~IS_SPACE[data], offsets)
+    first = np.searchsorted(starts, offsets)
+    solid = np.flatnonzero(~_IS_EDGE[data])
+    a, b = np.searchsorted(solid, starts), np.searchsorted(solid, ends)
+    some = a < b
+    starts[some], ends[some] = solid[a[some]], solid[b[some] - 1] + 1
+    return span_hashes(data, starts, ends), first
+
+
+def kept_in_order(own: np.ndarray, words: np.ndarray) -> float:
+    """Share of ``own`` left after the fewest changed, added and missing words
+    that turn it into some stretch of ``words``."""
+    place = np.arange(len(words) + 1)
+    edits = np.zeros(len(words) + 1, dtype=np.int64)
+    for word in own:
+        after = edits + 1
+        np.minimum(after[1:], edits[:-1] + (words != word), out=after[1:])
+        edits = np.minimum.accumulate(after - place) + place
+    return (len(own) - int(edits.min())) / len(own)
 
 
 class ItemIndex:
@@ -40,7 +70,7 @@ class ItemIndex:
         self.items, parts = [], []
         for item, text in zip(ids, texts):
             data = np.frombuffer(text.encode(), dtype=np.uint8)
-            words, _ = word_hashes(data, np.array([0, len(data)]))
+            words, _ = plain_words(data, np.array([0, len(data)]))
             pieces = -(-len(words) // HALF)
             for part in np.array_split(words, pieces) if pieces else []:
                 self.items.append(item)
@@ -114,19 +144,27 @@ class ItemIndex:
                 yield doc, part, float(score[part]), a, b
 
     def overlap(self, part: int, words: np.ndarray) -> tuple[float, float]:
-        """Shares of the question's and the answer's five-word runs in ``words``.
+        """Shares of the question and of the answer that are in ``words``.
 
-        Items are plain text, so the last quarter counts as the answer. Parts
-        of fewer words than a run must occur as a whole.
+        Items are plain text, so the last quarter counts as the answer. A share
+        is that of the five-word runs, which may be apart, or that of the words
+        kept in order, which a few edits hardly lower; the larger one counts.
+        For the latter an answer has five words at least, and parts too short
+        for two such pieces are one. Parts of fewer words must occur as a whole.
         """
         own = self.parts[part]
-        size = min(5, len(own))
-        runs, _ = shingles(own, np.array([0, len(own)]), size)
-        if len(words) < size:
-            return 0.0, 0.0
-        there = np.isin(runs, shingles(words, np.array([0, len(words)]), size)[0])
-        cut = max(1, len(runs) * 3 // 4)
-        return float(there[:cut].mean()), float(there[cut:].mean() if cut < len(runs) else there.mean())
+        size = min(RUN, len(own))
+        question = answer = 0.0
+        if len(words) >= size:
+            runs, _ = shingles(own, np.array([0, len(own)]), size)
+            there = np.isin(runs, shingles(words, np.array([0, len(words)]), size)[0])
+            cut = max(1, len(runs) * 3 // 4)
+            question, answer = float(there[:cut].mean()), float(there[cut:].mean() if cut < len(runs) else there.mean())
+        if len(own) < RUN or min(question, answer) == 1:
+            return question, answer
+        cut = min(len(own) * 3 // 4, len(own) - RUN)
+        pieces = (own[:cut], own[cut:]) if cut >= RUN else (own, own)
+        return max(question, kept_in_order(pieces[0], words)), max(answer, kept_in_order(pieces[1], words))
 
 
 def benchmark_matches(
@@ -141,7 +179,7 @@ def benchmark_matches(
     """Documents that contain items of a benchmark (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, ``score`` (share of the item's BM25 weight
-    in the best window), ``question`` and ``answer`` (shares of their word runs),
+    in the best window), ``question`` and ``answer`` (shares of them found there),
     one row per document and item. A match needs ``threshold`` and, for both
     question and answer, ``overlap``. Null and blank texts and items match
     nothing; rows without an id are left out; other columns are not read. Items
@@ -173,7 +211,7 @@ def _matching(index, overlap: float):
         for batch in batches:
             out = []
             for row, _, data, offsets in slices(batch.column(1)):
-                words, first = word_hashes(data, offsets)
+                words, first = plain_words(data, offsets)
                 for doc, part, score, a, b in items.search(words, first):
                     question, answer = items.overlap(part, words[a:b])
                     if min(question, answer) >= overlap:
