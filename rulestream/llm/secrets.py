@@ -3,7 +3,8 @@
 Assignments, access keys and hex runs are reported by their form. Long base64
 and hex runs are decoded and reported only when they have the inner structure
 of a key (nested lengths that fit exactly) or of a signed token (a header that
-names its algorithm).
+names its algorithm). A key's own lengths tell where it ends, so it may be cut
+into lines, indented, quoted, or followed by other text.
 """
 
 from __future__ import annotations
@@ -27,9 +28,23 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 _CODED = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}(?:\r?\n[A-Za-z0-9+/]{1,76})+|[A-Za-z0-9+/]{32,}+)={0,2}")
+#: How the encodings of keys begin, in base64 (both alphabets) and in hex.
+_CODED_HEAD = r"M[A-P][A-Za-z0-9+/_-]{6}|AAAA[A-Z][A-Za-z0-9]{3}|b3BlbnNz"
+_HEX_HEAD = r"30[0-9A-Fa-f]{6}|000000[01][0-9A-Fa-f]|6[Ff]70656[Ee]"
+_CODED_START = re.compile(rf"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:{_CODED_HEAD})")
+_HEX_START = re.compile(rf"(?<![0-9A-Fa-f])(?:{_HEX_HEAD})")
+_CODED_RUN, _HEX_RUN = re.compile(r"[A-Za-z0-9+/_-]+"), re.compile(r"[0-9A-Fa-f]+")
+#: What may stand between the lines of a key: white space, quotes and escaped line breaks.
+_BREAK = re.compile(r"""(?:\\+[nrt]|[\s"'\\])+""")
 #: One linear pass tells which texts can hold anything at all.
-_ANY = r"(?i)password|passwd|secret|token|api_?key|akia|[0-9a-f]{16}|[a-z0-9+/]{32}|eyj[a-z0-9_-]+\."
+_ANY = (
+    r"(?i)password|passwd|secret|token|api_?key|akia|[0-9a-f]{16}|[a-z0-9+/]{32}|eyj[a-z0-9_-]+\."
+    rf"|(?-i:{_CODED_HEAD}|{_HEX_HEAD})"
+)
 _WIRE_NAMES = (b"ssh-rsa", b"ssh-ed25519", b"ssh-dss", b"ecdsa-sha2-")
+_WIRE_FIELDS = {b"ssh-ed25519": 2, b"ssh-dss": 5}
+_OPENSSH = b"openssh-key-v1\0"
+_TAGS = (2, 3, 4, 5, 6, 48, 49, 160, 161)
 
 
 def _decode(text: str) -> bytes:
@@ -55,7 +70,7 @@ def _nested(data: bytes, depth: int = 0) -> int:
                 return 0
             size = int.from_bytes(data[at : at + width], "big")
             at += width
-        if at + size > len(data) or tag not in (2, 3, 4, 5, 6, 48, 49, 160, 161):
+        if at + size > len(data) or tag not in _TAGS:
             return 0
         if tag in (48, 49, 160, 161) and size:
             if depth > 8 or not (inner := _nested(data[at : at + size], depth + 1)):
@@ -69,7 +84,7 @@ def _nested(data: bytes, depth: int = 0) -> int:
 def is_key(data: bytes) -> bool:
     """Whether bytes are an encoded key: one DER sequence whose lengths nest
     without a remainder, or the wire format of a secure-shell key."""
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_OPENSSH):
         return True
     if len(data) > 8 and data[4:].startswith(_WIRE_NAMES):
         at = 0
@@ -79,6 +94,82 @@ def is_key(data: bytes) -> bool:
     return len(data) >= 24 and data[0] == 48 and _nested(data) >= 3
 
 
+def _after_fields(data: bytes, at: int, many: int) -> int:
+    """End of ``many`` length-prefixed fields from ``at`` on, or the place up to
+    which ``data`` must be known to tell."""
+    for _ in range(many):
+        if at + 4 > len(data):
+            return at + 4
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    return at
+
+
+def _key_size(data: bytes) -> int:
+    """Length of the key that begins with ``data`` (24 bytes at least), 0 if none
+    does. More than ``data`` holds can also mean that so much is needed to tell."""
+    if data.startswith(_OPENSSH):
+        at = _after_fields(data, len(_OPENSSH), 3)
+        if at + 4 > len(data):
+            return at + 4
+        return _after_fields(data, at + 4, int.from_bytes(data[at : at + 4], "big") + 1)
+    if data[4:].startswith(_WIRE_NAMES):
+        return _after_fields(data, 0, _WIRE_FIELDS.get(data[4 : 4 + data[3]], 3))
+    width = data[1] & 127 if data[1] & 128 else 0
+    if data[0] != 48 or width > 4 or data[2 + width] not in _TAGS:
+        return 0
+    return 2 + width + (int.from_bytes(data[2 : 2 + width], "big") if width else data[1])
+
+
+def _symbols(text: str, at: int, many: int, run: re.Pattern) -> tuple[str, int]:
+    """The next ``many`` symbols from ``at`` on without breaks, and their end."""
+    found = []
+    while part := run.match(text, at, at + many):
+        found.append(part[0])
+        many -= len(part[0])
+        at = part.end()
+        if not many:
+            return "".join(found), at
+        if not (gap := _BREAK.match(text, at)):
+            break
+        at = gap.end()
+    return "", at
+
+
+def _key_end(text: str, start: int, in_hex: bool) -> int:
+    """End of the encoded key that begins at ``start``, 0 if none does."""
+    data, size, end = b"", 24, start
+    while size > len(data):
+        many = 2 * size if in_hex else -(-4 * size // 3)
+        if many > len(text) - start:
+            return 0
+        coded, end = _symbols(text, start, many, _HEX_RUN if in_hex else _CODED_RUN)
+        if not coded:
+            return 0
+        data = bytes.fromhex(coded) if in_hex else _decode(coded)
+        size = _key_size(data)
+    if size != len(data) or not is_key(data):
+        return 0
+    padding = 0 if in_hex else -size % 3
+    return end + padding if text.startswith("=" * padding, end) else end
+
+
+def _keys(text: str) -> dict[int, int]:
+    """Start and end of all encoded keys."""
+    found = {}
+    for pattern, in_hex in ((_CODED_START, False), (_HEX_START, True)):
+        last = 0
+        for m in pattern.finditer(text):
+            if m.start() >= last and (end := _key_end(text, m.start(), in_hex)):
+                found[m.start()] = last = end
+    for m in _HEX.finditer(text):
+        if m.start() not in found and len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
+            found[m.start()] = m.end()
+    for m in _CODED.finditer(text):
+        if m.start() not in found and is_key(_decode(m[0])):
+            found[m.start()] = m.end()
+    return found
+
+
 def _is_token(header: str) -> bool:
     try:
         found = json.loads(_decode(header))
@@ -91,12 +182,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all secrets of a text in code points, in order."""
     spans = [(m.start(), m.end(), 0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
-    for m in _HEX.finditer(text):
-        spans.append((m.start(), m.end(), 2))
-        if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
-            spans.append((m.start(), m.end(), 4))
+    spans += [(m.start(), m.end(), 2) for m in _HEX.finditer(text)]
     spans += [(m.start(), m.end(), 3) for m in _TOKEN.finditer(text) if _is_token(m[1])]
-    spans += [(m.start(), m.end(), 4) for m in _CODED.finditer(text) if is_key(_decode(m[0]))]
+    spans += [(a, b, 4) for a, b in _keys(text).items()]
     return [(a, b, KINDS[k]) for a, b, k in sorted(set(spans), key=lambda s: (s[0], s[2], s[1]))]
 
 
