@@ -39,8 +39,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents without a secret."""
-    return _without(docs, scan_secrets(docs).where(F.size("secrets") > 0))
+    """Keep documents without a secret. A hex run alone is none: it can as well
+    be a checksum or a long number, and keys in hex are recognised as keys."""
+    return _without(docs, scan_secrets(docs).where(F.exists("secrets", lambda s: s["kind"] != "hex")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
