@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from rulestream.llm import quality, toxicity
 from rulestream.llm.chat import conversation_checks, format_conversations
 from rulestream.llm.decontaminate import benchmark_matches
+from rulestream.llm.filter_audit import audit_filters
 from rulestream.llm.labelled import remainder, sample_texts
 from rulestream.llm.near_duplicates import near_duplicates
 from rulestream.llm.packing import cut_documents, pack
 from rulestream.llm.neighbours import nearest
 from rulestream.llm.secrets import scan_secrets
+from rulestream.llm.simhash import simhash_classes
 from rulestream.llm.token_files import checksums, read_token_files, write_token_files
 from rulestream.llm.urls import judge_urls
 from rulestream.session import new_run_dir
@@ -127,3 +129,14 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest rows for every twentieth embedding."""
     return nearest(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def fingerprint_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document and the class of documents near it."""
+    found = simhash_classes(_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
