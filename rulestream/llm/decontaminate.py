@@ -13,12 +13,14 @@ of words or in order with a few words changed, added or left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulestream.llm.rows import keep_rows
 from rulestream.llm.text import IS_SPACE, LOWER, shingles, slices, span_hashes, spans
 
 HALF = 64
@@ -102,6 +104,8 @@ class ItemIndex:
             self.opens[t] = False
         self.blocks = -(-number // ITEMS_PER_BLOCK)
         key, where_block = np.unique(where * max(self.blocks, 1) + self.part // ITEMS_PER_BLOCK, return_inverse=True)
+        self.key = key
+        self.key_first = np.searchsorted(where_block, np.arange(len(key) + 1))  # postings lie by word, then by part
         self.block = key % max(self.blocks, 1)
         self.block_weight = np.zeros(len(key))
         np.maximum.at(self.block_weight, where_block, self.weight)
@@ -132,16 +136,21 @@ class ItemIndex:
         found, where = np.unique(keys, return_inverse=True)
         bound = np.bincount(where, np.concatenate([weight, weight[has_before]]), len(found))
         passing = found[bound + self.rest[found % self.blocks] >= self.threshold]
-        for w in np.unique(passing // self.blocks).tolist():
+        of_window, starts = np.unique(passing // self.blocks, return_index=True)
+        for w, blocks in zip(of_window.tolist(), np.split(passing % self.blocks, starts[1:])):
             doc = int(np.searchsorted(base, w, side="right")) - 1
             a = int(first[doc]) + (w - int(base[doc])) * HALF
             b = min(a + 2 * HALF, int(first[doc + 1]))
             terms = np.unique(at[a:b][known[a:b]])
-            many = self.first[terms + 1] - self.first[terms]
-            source = np.repeat(self.first[terms] - (np.cumsum(many) - many), many) + np.arange(many.sum())
-            score = np.bincount(self.part[source], self.weight[source], len(self.parts))
-            for part in np.flatnonzero(score >= self.threshold).tolist():
-                yield doc, part, float(score[part]), a, b
+            wanted = (terms[:, None] * self.blocks + blocks).ravel()
+            lists = np.minimum(np.searchsorted(self.key, wanted), len(self.key) - 1)
+            lists = lists[self.key[lists] == wanted]
+            many = self.key_first[lists + 1] - self.key_first[lists]
+            source = np.repeat(self.key_first[lists] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+            parts, place = np.unique(self.part[source], return_inverse=True)
+            score = np.bincount(place, self.weight[source], len(parts))
+            for k in np.flatnonzero(score >= self.threshold).tolist():
+                yield doc, int(parts[k]), float(score[k]), a, b
 
     def overlap(self, part: int, words: np.ndarray) -> tuple[float, float]:
         """Shares of the question and of the answer that are in ``words``.
@@ -167,6 +176,15 @@ class ItemIndex:
         return max(question, kept_in_order(pieces[0], words)), max(answer, kept_in_order(pieces[1], words))
 
 
+def _indexes(items: DataFrame, threshold: float) -> Iterator:
+    """Indexes over all items, each small enough to be sent to every task."""
+    context = items.sparkSession.sparkContext
+    rows = items.select("item_id", "text").where("item_id is not null and text is not null").orderBy("item_id", "text")
+    for start in range(0, max(rows.count(), 1), ITEMS_PER_INDEX):
+        part = rows.offset(start).limit(ITEMS_PER_INDEX).collect()
+        yield context.broadcast(ItemIndex([r.item_id for r in part], [r.text for r in part], threshold))
+
+
 def benchmark_matches(
     docs: DataFrame,
     items: DataFrame,
@@ -188,36 +206,47 @@ def benchmark_matches(
     The index is sent to every task. It holds at most 50,000 items; a longer
     list is searched in several passes.
     """
-    rows = items.select("item_id", "text").where("item_id is not null and text is not null").orderBy("item_id", "text")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     schema = "doc_id long, item_id long, score double, question double, answer double"
-    found = None
-    for start in range(0, max(rows.count(), 1), ITEMS_PER_INDEX):
-        part = rows.offset(start).limit(ITEMS_PER_INDEX).collect()
-        index = texts.sparkSession.sparkContext.broadcast(
-            ItemIndex([r.item_id for r in part], [r.text for r in part], threshold)
-        )
-        hits = texts.mapInArrow(_matching(index, overlap), schema)
-        found = hits if found is None else found.union(hits)
+    hits = [texts.mapInArrow(_matching(index, overlap), schema) for index in _indexes(items, threshold)]
+    found = reduce(DataFrame.union, hits)
     return found.groupBy("doc_id", "item_id").agg(
         *(F.max(c).alias(c) for c in ("score", "question", "answer"))
     )
 
 
+def _matches(items: ItemIndex, texts: pa.Array, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
+    """(row, item, score, question, answer) of every confirmed part of an item."""
+    for row, _, data, offsets in slices(texts):
+        words, first = plain_words(data, offsets)
+        for doc, part, score, a, b in items.search(words, first):
+            question, answer = items.overlap(part, words[a:b])
+            if min(question, answer) >= overlap:
+                yield row + doc, items.items[part], score, question, answer
+
+
 def _matching(index, overlap: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = index.value
         names = ["doc_id", "item_id", "score", "question", "answer"]
+        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
         for batch in batches:
-            out = []
-            for row, _, data, offsets in slices(batch.column(1)):
-                words, first = plain_words(data, offsets)
-                for doc, part, score, a, b in items.search(words, first):
-                    question, answer = items.overlap(part, words[a:b])
-                    if min(question, answer) >= overlap:
-                        out.append((batch.column(0)[row + doc].as_py(), items.items[part], score, question, answer))
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+            out = [(batch.column(0)[row].as_py(), *found) for row, *found in _matches(index.value, batch.column(1), overlap)]
             columns = list(zip(*out)) if out else [[]] * 5
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     return run
+
+
+def without_matches(
+    docs: DataFrame, items: DataFrame, *, text_col: str = "text", threshold: float = THRESHOLD, overlap: float = OVERLAP
+) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that contain no benchmark item."""
+    for index in _indexes(items, threshold):
+
+        def clean(texts: pa.Array, index=index) -> np.ndarray:
+            keep = np.ones(len(texts), dtype=bool)
+            keep[[row for row, *_ in _matches(index.value, texts, overlap)]] = False
+            return keep
+
+        docs = keep_rows(docs, text_col, clean)
+    return docs

@@ -101,7 +101,8 @@ def nearest(
     1), ``vec_id`` and ``score``; ties go to the smaller id and a query is not
     its own neighbour. Null or zero vectors, vectors with a null or non-finite
     component and rows without an id take no part; all others must have as many
-    components as most have. A repeated id is a candidate once per row.
+    components as most have. Of rows that repeat an id and score alike, one is
+    returned.
 
     Buckets with many vectors or queries are dealt out in blocks, and a block
     reports at most ``k`` rows per query.

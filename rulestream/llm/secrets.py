@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulestream.llm.rows import keep_rows
+
 KINDS = ("assign", "access", "hex", "token", "key")
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -35,7 +37,7 @@ _CODED_START = re.compile(rf"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))(?:{_CODED_HEAD}
 _HEX_START = re.compile(rf"(?<![0-9A-Fa-f])(?:{_HEX_HEAD})")
 _CODED_RUN, _HEX_RUN = re.compile(r"[A-Za-z0-9+/_-]+"), re.compile(r"[0-9A-Fa-f]+")
 #: What may stand between the lines of a key: white space, quotes and escaped line breaks.
-_BREAK = re.compile(r"""(?:\\+[nrt]|[\s"'\\])+""")
+_BREAK = re.compile(r"""(?:\\+[nrt]?|[\s"'])+""")
 #: One linear pass tells which texts can hold anything at all.
 _ANY = (
     r"(?i)password|passwd|secret|token|api_?key|akia|[0-9a-f]{16}|[a-z0-9+/]{32}|eyj[a-z0-9_-]+\."
@@ -188,6 +190,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(set(spans), key=lambda s: (s[0], s[2], s[1]))]
 
 
+def _all_spans(texts: pa.Array) -> Iterator[list[tuple[int, int, str]]]:
+    possible = pc.match_substring_regex(texts, _ANY).fill_null(False).to_pylist()
+    return (find_secrets(texts[i].as_py()) if maybe else [] for i, maybe in enumerate(possible))
+
+
 def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``secrets``, an array of (start, end, kind), of every row.
 
@@ -199,15 +206,15 @@ def scan_secrets(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
         for batch in batches:
-            texts = batch.column(1)
-            possible = pc.match_substring_regex(texts, _ANY).fill_null(False).to_pylist()
-            found = [
-                [{"start": a, "end": b, "kind": k} for a, b, k in find_secrets(texts[i].as_py())] if maybe else []
-                for i, maybe in enumerate(possible)
-            ]
+            found = [[{"start": a, "end": b, "kind": k} for a, b, k in spans] for spans in _all_spans(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(found, kind)], names=["id", "secrets"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, f"id {kind}, secrets array<struct<start int, end int, kind string>>"
     )
+
+
+def without_secrets(docs: DataFrame, kinds: tuple[str, ...] = KINDS, *, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, without a secret of these kinds."""
+    return keep_rows(docs, text_col, lambda texts: [all(k not in kinds for *_, k in spans) for spans in _all_spans(texts)])

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulestream.llm.rows import keep_rows
 from rulestream.llm.text import IS_SPACE, LOWER, slices, span_hashes, spans
 
 ORDERS = (3, 5, 7)
@@ -30,6 +31,11 @@ LEAST_GRAMS = 150
 PRIOR = 4.0
 DECAY = 0.002
 
+SLICE = 1 << 18
+OVERLAP_BYTES = 2048
+#: Weights are whole multiples of this, so sums do not depend on their order.
+_UNIT = 2.0**-24
+
 _codes = np.random.default_rng(11).integers(0, 2**32, (max(ORDERS), 256), dtype=np.uint32)
 
 
@@ -50,16 +56,35 @@ def _grams(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield rows, valid[: len(code)]
 
 
-def _repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Bytes of words that only repeat the word before them."""
+def _repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first_of_text: np.ndarray) -> np.ndarray:
+    """Bytes of words that only repeat the word before them in the same text."""
     words = span_hashes(LOWER[data], starts, ends)
-    again = np.flatnonzero(words[1:] == words[:-1]) + 1
+    again = np.flatnonzero((words[1:] == words[:-1]) & ~first_of_text[1:]) + 1
     change = np.zeros(len(data) + 1, dtype=np.int8)
     change[starts[again] - 1] += 1  # n-grams may begin at the border before a word
     change[ends[again]] -= 1
     return np.cumsum(change[:-1], dtype=np.int8) > 0
 
 
+def _parts(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut a long text at white space, where there is some, into parts that
+    share the words at their borders."""
+    blank = np.flatnonzero(IS_SPACE[data])
+    at = 0
+    while at < len(data):
+        end = at + SLICE
+        if end >= len(data):
+            yield data[at:]
+            return
+        cut = np.searchsorted(blank, [end - OVERLAP_BYTES, end])
+        if cut[0] < cut[1]:
+            yield data[at : blank[cut[1] - 1]]
+            at = int(blank[cut[0]])
+        else:
+            yield data[at:end]
+            at = end - OVERLAP_BYTES
+
+
 @dataclass
 class ToxicityModel:
     """What scoring needs: the toxic part of each n-gram vector, and the scale
@@ -70,37 +95,48 @@ class ToxicityModel:
     slope: float = 1.0
     shift: float = 0.0
 
+    def __post_init__(self) -> None:
+        self.units = np.rint(self.weights / _UNIT).astype(np.int64)
+
     def values(self, column: pa.Array) -> np.ndarray:
-        """The value of the most toxic passage of each text."""
+        """The value of the most toxic passage of each text, whatever texts are
+        around it. Texts of more than a slice are read in overlapping parts."""
         out = np.zeros(len(column))
-        for row, end, data, offsets in slices(column):
-            if not len(data):
-                out[row:end] = self.bias
-                continue
-            total, many = np.zeros(len(data) + 1), np.zeros(len(data) + 1, dtype=np.int64)
-            for grams, valid in _grams(data):
-                total[1 : len(grams) + 1] += self.weights[grams] * valid
-                many[1 : len(grams) + 1] += valid
-            starts, ends = spans(~IS_SPACE[data], offsets)
-            repeated = _repeats(data, starts, ends)
-            total[1:][repeated], many[1:][repeated] = 0, 0
-            total, many = np.cumsum(total), np.cumsum(many)
-            first = np.searchsorted(starts, offsets)
-            words = np.diff(first)
-            half = PASSAGE_WORDS // 2
-            passages = np.maximum(-(-words // half) - 1, 1)
-            doc = np.repeat(np.arange(len(words)), passages)
-            before = np.cumsum(passages) - passages
-            k = np.arange(len(doc)) - before[doc]
-            edges = np.append(starts, len(data))
-            a = np.where(k > 0, edges[np.minimum(first[doc] + k * half, len(starts))], offsets[doc])
-            last = first[doc] + k * half + PASSAGE_WORDS
-            b = np.where(last < first[doc + 1], edges[np.minimum(last, len(starts))], offsets[doc + 1])
-            a = np.minimum(a, b)
-            mean = (total[b] - total[a]) / np.maximum(many[b] - many[a], LEAST_GRAMS)
-            out[row:end] = self.bias + np.maximum.reduceat(mean, before)
+        for row, end, data, offsets in slices(column, SLICE):
+            if len(data) <= SLICE:
+                out[row:end] = self._highest(data, offsets)
+            else:
+                out[row] = max(self._highest(part, np.array([0, len(part)]))[0] for part in _parts(data))
         return out
 
+    def _highest(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        data = np.insert(data, offsets, 32)  # the border before the first and after the last word
+        offsets = offsets + np.arange(len(offsets))
+        total, many = np.zeros(len(data) + 1, dtype=np.int64), np.zeros(len(data) + 1, dtype=np.int32)
+        for grams, valid in _grams(data):
+            total[1 : len(grams) + 1] += self.units[grams] * valid
+            many[1 : len(grams) + 1] += valid
+        starts, ends = spans(~IS_SPACE[data], offsets)
+        first = np.searchsorted(starts, offsets)
+        first_of_text = np.zeros(len(starts) + 1, dtype=bool)
+        first_of_text[first] = True
+        repeated = _repeats(data, starts, ends, first_of_text[:-1])
+        total[1:][repeated], many[1:][repeated] = 0, 0
+        total, many = np.cumsum(total), np.cumsum(many)
+        words = np.diff(first)
+        half = PASSAGE_WORDS // 2
+        passages = np.maximum(-(-words // half) - 1, 1)
+        doc = np.repeat(np.arange(len(words)), passages)
+        before = np.cumsum(passages) - passages
+        k = np.arange(len(doc)) - before[doc]
+        edges = np.append(starts, len(data))
+        a = np.where(k > 0, edges[np.minimum(first[doc] + k * half, len(starts))], offsets[doc])
+        last = first[doc] + k * half + PASSAGE_WORDS
+        b = np.where(last < first[doc + 1], edges[np.minimum(last, len(starts))], offsets[doc + 1])
+        a = np.minimum(a, b)
+        mean = (total[b] - total[a]) * _UNIT / np.maximum(many[b] - many[a], LEAST_GRAMS)
+        return self.bias + np.maximum.reduceat(mean, before)
+
     def score(self, column: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.values(column) + self.shift, -30, 30)))
 
@@ -163,8 +199,9 @@ def _scale(values: np.ndarray, label: np.ndarray) -> tuple[float, float]:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id`` and ``score`` (0 to 1) of every row of ``docs``.
 
-    Only the text is looked at. Null and empty texts score as a text without
-    any toxic word; repeated rows are scored each; an empty table gives none.
+    Only the text is looked at, and a text's score does not depend on other rows.
+    Null and empty texts score as a text without any toxic word; repeated rows
+    are scored each; an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one megabyte
 
@@ -174,3 +211,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"id {kind}, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, *, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, that score under ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, text_col, lambda texts: shared.value.score(texts) < threshold)

@@ -70,11 +70,12 @@ def split_url(url: str | None) -> tuple[str, str]:
 _LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-def keys_of(host: str, path: str, lengths: list[int]) -> list[str]:
-    """All rules a url could match: its host and parent domains, each with the
-    path prefixes of the lengths that occur in rules; longest first."""
-    labels = host.split(".")
-    hosts = [".".join(labels[k:]) for k in range(len(labels))]
+def keys_of(host: str, path: str, lengths: list[int], labels: int) -> list[str]:
+    """All rules a url could match: its host and parent domains of up to ``labels``
+    labels, each with the path prefixes of the lengths that occur in rules;
+    longest first."""
+    ending = host.rsplit(".", labels)[-labels:]
+    hosts = [".".join(ending[k:]) for k in range(len(ending))]
     found = {h + path[:n] for h in hosts if h for n in lengths if n <= len(path)}
     return sorted(found, key=lambda k: (-len(k), k))
 
@@ -95,13 +96,14 @@ def judge_urls(
     """
     listed = sorted({*allow, *block})
     lengths = sorted({len(rule) - rule.find("/") for rule in listed if "/" in rule} | {0 for rule in listed if "/" not in rule})
+    labels = max((rule.partition("/")[0].count(".") + 1 for rule in listed), default=1)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     universe = max(1, rows.count()) * 4 * max(1, len(lengths))
     first = Bloom(listed, float(np.clip(len(listed) / universe, 1e-9, 0.5)), 0)
 
     def let_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = {k for url in set(batch.column(0).to_pylist()) for k in keys_of(*split_url(url), lengths)}
+            keys = {k for url in set(batch.column(0).to_pylist()) for k in keys_of(*split_url(url), lengths, labels)}
             yield pa.record_batch([pa.array([k for k in keys if k in first], pa.string())], names=["key"])
 
     through = rows.select("url").mapInArrow(let_through, "key string").distinct()
@@ -116,7 +118,7 @@ def judge_urls(
             out = []
             for url in batch.column(1).to_pylist():
                 host, path = split_url(url)
-                rule = next((k for k in keys_of(host, path, lengths) if k in any_rule), None)
+                rule = next((k for k in keys_of(host, path, lengths, labels) if k in any_rule), None)
                 out.append((host, path, rule, "block" if rule is not None and rule in blocked else "allow"))
             columns = zip(*out) if out else [[]] * 4
             yield pa.record_batch(
