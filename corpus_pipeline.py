@@ -7,41 +7,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulestream.llm.decontaminate import benchmark_matches
+from rulestream.llm.decontaminate import without_matches
 from rulestream.llm.near_duplicates import near_duplicates
 from rulestream.llm.packing import cut_documents, pack
 from rulestream.llm.queries import TOXIC, toxicity_model
-from rulestream.llm.secrets import scan_secrets
-from rulestream.llm.toxicity import score_toxicity
+from rulestream.llm.secrets import without_secrets
+from rulestream.llm.toxicity import without_toxic
 from rulestream.session import new_run_dir
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop documents by id. Rows without an id are never rejected."""
-    return docs.join(rejected.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose most toxic passage stays under the threshold."""
-    scored = score_toxicity(docs, toxicity_model(spark, folder))
-    return _without(docs, scored.where(F.col("score") >= TOXIC))
+    return without_toxic(docs, toxicity_model(spark, folder), TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class."""
-    return _without(docs, near_duplicates(docs).where("id <> component_id"))
+    """Keep the document with the smallest id of each near-duplicate class. Rows
+    without an id stay."""
+    others = near_duplicates(docs).where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that hold no benchmark item."""
-    found = benchmark_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return _without(docs, found.withColumnRenamed("doc_id", "id"))
+    return without_matches(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents without a secret. A hex run alone is none: it can as well
     be a checksum or a long number, and keys in hex are recognised as keys."""
-    return _without(docs, scan_secrets(docs).where(F.exists("secrets", lambda s: s["kind"] != "hex")))
+    return without_secrets(docs, ("assign", "access", "token", "key"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
