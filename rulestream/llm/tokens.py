@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_ID = 2
-KNOWN_PIECES = 500_000
-GROUP_BYTES = 3 << 20
+KNOWN_PIECES = 200_000
+GROUP_BYTES = 1 << 19
 
 
 class _Places(dict):
