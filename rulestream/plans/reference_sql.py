@@ -379,3 +379,5 @@ ACCEPTED_MESSAGES_SQL = _with(_PARSED_MESSAGES) + """SELECT bus_partition, bus_o
 FROM parsed WHERE reason IS NULL"""
 SENSORS_IN_SEVERAL_REGIONS_SQL = f"""SELECT sensor_id, {_DAY.format(ts='ts')} AS day, list_sort(list_distinct(list(region_id))) AS regions,
   count(*) AS metrics FROM sensor_metrics WHERE region_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT region_id) > 1"""
+PASSING_MESSAGES_SQL = _with(_FILTER_CHANGES) + f"""SELECT m.* FROM ({ACCEPTED_MESSAGES_SQL}) m
+WHERE NOT EXISTS (SELECT 1 FROM fc_versions f WHERE {_IN_FORCE_AT_M} AND NOT {_HOLDS})"""

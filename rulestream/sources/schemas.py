@@ -1,4 +1,4 @@
-"""Declared schemas of the five input tables.
+"""Declared schemas of the input tables.
 
 Timestamps are UTC instants in microseconds (Spark ``timestamp``).
 """
@@ -81,10 +81,30 @@ METRIC_MESSAGES = StructType(
     ]
 )
 
+READING_ARRIVALS = StructType(
+    [
+        StructField("arrival_no", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("rule_seq", LongType()),
+        *SPACE_READINGS.fields,
+    ]
+)
+
+METRIC_ARRIVALS = StructType(
+    [
+        StructField("arrival_no", LongType()),
+        StructField("received_at", TimestampType()),
+        StructField("filter_seq", LongType()),
+        *SENSOR_METRICS.fields,
+    ]
+)
+
 TABLES = {
     "sensor_metrics": SENSOR_METRICS,
     "filter_changes": FILTER_CHANGES,
     "space_readings": SPACE_READINGS,
     "rule_changes": RULE_CHANGES,
     "metric_messages": METRIC_MESSAGES,
+    "reading_arrivals": READING_ARRIVALS,
+    "metric_arrivals": METRIC_ARRIVALS,
 }

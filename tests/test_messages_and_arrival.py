@@ -19,6 +19,10 @@ PAYLOADS = {
     8: ('{"regionID": "R", "timestamp": 1}', "no_sensor_id"),
     9: ('{"sensorID": "s9", "timestamp": "yesterday"}', "bad_timestamp"),
     10: ('{"sensorID": "s10", "timestamp": 1.5}', "bad_timestamp"),
+    12: ('{"sensorID": "s12", "timestamp": 1},"x":1', "malformed_json"),
+    13: ('{"sensorID": "s13", "timestamp": 1},{"sensorID": "t", "timestamp": 1}', "malformed_json"),
+    14: ('{"sensorID": "s14", "timestamp": 1}] [', "malformed_json"),
+    15: ('{"sensorID": "s15", "timestamp": 1}}', "malformed_json"),
     11: ('{"sensorID": "s11", "timestamp": 1, "value": "21.5"}', "bad_value"),
 }
 
