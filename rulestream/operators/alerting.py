@@ -251,8 +251,9 @@ PART_COLUMNS = [
 ]
 
 
-def matched_parts(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
+def matched_parts(rules: Rules, readings: DataFrame, size: str | int = "1 minute", carry: tuple[str, ...] = ()) -> DataFrame:
     """Sums of readings under each rule version that covered them at their time.
+    ``carry`` keeps columns of that version (``r_seq``, ``r_op``, ``r_threshold``).
 
     A version in force for a whole window takes the rollup of its scope. One
     that starts or ends inside the window takes single readings, so a change
@@ -263,7 +264,7 @@ def matched_parts(rules: Rules, readings: DataFrame, size: str | int = "1 minute
         F.col("window_start"),
         condition=F.col("valid_to").isNull() | (F.col("valid_to") >= window_end("window_start", size)),
     )
-    parts = scope_columns(whole).select(*PART_COLUMNS)
+    parts = scope_columns(whole).select(*PART_COLUMNS, *carry)
     partial = pin(rules.partial_windows(size))
     changed = partial.count()
     if not changed:
@@ -280,6 +281,7 @@ def matched_parts(rules: Rules, readings: DataFrame, size: str | int = "1 minute
         has.cast("long").alias("n"),
         F.col("reading").alias("total"),
         F.when(has, F.col("ts")).alias("last_ts"),
+        *carry,
     )
     return parts.unionByName(single)
 
@@ -346,6 +348,43 @@ def alerts_as_of(
     return fire_as_of(rules, window_aggregates_as_of(rules, readings, size), size, check)
 
 
+def explained_alerts(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
+    """As-of alerts with the rule version that judged them, one row per version
+    that scoped some of their non-null readings.
+
+    Sums keep their version until the window is judged. A window's versions are
+    those of one rule within its minute, so an alert carries a short list.
+    """
+    keys = ["rule_id", "scope_space", "scope_region", "window_start"]
+    version = ["r_seq", "r_op", "r_threshold"]
+    by_version = matched_parts(rules, readings, size, carry=tuple(version)).groupBy(*keys, *version).agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")
+    )
+    scoped = F.struct(
+        F.col("r_seq").alias("scoped_seq"),
+        F.col("r_op").alias("scoped_operator"),
+        F.col("r_threshold").alias("scoped_threshold"),
+        F.col("n").alias("readings"),
+    )
+    windows = by_version.where("n > 0").groupBy(*keys).agg(
+        (F.sum("total") / F.sum("n")).alias("value"), F.collect_list(scoped).alias("scoped")
+    )
+    closing = F.timestamp_micros(F.unix_micros(window_end("window_start", size)) - F.lit(1))
+    judged = rules.check_at(windows, closing).where(threshold_check(F.col("r_op"), F.col("value"), F.col("r_threshold")))
+    rows = judged.withColumn("scoped", F.explode("scoped"))
+    return rows.select(
+        *keys,
+        "scoped.*",
+        F.col("r_seq").alias("judged_seq"),
+        F.col("r_op").alias("judged_operator"),
+        F.col("r_threshold").alias("judged_threshold"),
+        F.col("r_space").alias("judged_space"),
+        F.col("r_region").alias("judged_region"),
+        "value",
+        (F.col("scoped.scoped_seq") != F.col("r_seq")).alias("changed"),
+    )
+
+
 # ---------------------------------------------------------------- snapshot
 
 

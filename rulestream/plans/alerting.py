@@ -57,6 +57,13 @@ def replay_alerting_snapshot(
     return land(alerts, out or new_run_dir(spark, "replay_alerting_snapshot"))
 
 
+def rule_versions_at_close(spark: SparkSession, folder: str) -> DataFrame:
+    """For each alert over the received readings, the rule version that judged it
+    next to those that scoped its readings: shows changes in mid-window."""
+    readings = read_table(spark, folder, "reading_arrivals").dropDuplicates(["arrival_no"])
+    return al.explained_alerts(rules_of(spark, folder), readings.select(*al.READING_COLUMNS))
+
+
 def outside_ten_percent(value: Column, threshold: Column) -> Column:
     """Example custom check: the average lies outside threshold +- 10%."""
     band = F.abs(threshold) * 0.1

@@ -257,6 +257,25 @@ ALERTS_OUTSIDE_TEN_PERCENT_SQL = _alerts_as_of(
     MINUTE_US,
     check="(NOT isnan(value) AND NOT isnan(threshold) AND (value < threshold - abs(threshold) * 0.1 OR value > threshold + abs(threshold) * 0.1))",
 )
+RULE_VERSIONS_AT_CLOSE_SQL = _with(
+    _RULE_CHANGES,
+    f"""fan AS (
+  SELECT v.rule_id, v.scope_space, v.scope_region, v.seq, v.operator, v.threshold, r.reading,
+    {_TS.format(us=f"(epoch_us(r.ts) // {MINUTE_US}) * {MINUTE_US}")} AS window_start
+  FROM (SELECT DISTINCT * FROM reading_arrivals) r JOIN rc_versions v ON v.is_active AND v.valid_from <= r.ts
+    AND (v.valid_to IS NULL OR r.ts < v.valid_to) AND {_COVERS}
+  WHERE r.reading IS NOT NULL),
+sums AS (SELECT *, avg(reading) OVER w AS value FROM fan WINDOW w AS (PARTITION BY rule_id, scope_space, scope_region, window_start)),
+scoped AS (
+  SELECT rule_id, scope_space, scope_region, window_start, seq AS scoped_seq, operator AS scoped_operator,
+    threshold AS scoped_threshold, count(*) AS readings, any_value(value) AS value FROM sums GROUP BY ALL),
+judged AS (
+  SELECT s.*, v.seq AS judged_seq, v.operator, v.threshold, v.scope_space AS judged_space, v.scope_region AS judged_region
+  FROM scoped s JOIN rc_versions v ON v.is_active AND v.rule_id = s.rule_id
+    AND v.valid_from < s.window_start + INTERVAL 1 MINUTE AND (v.valid_to IS NULL OR s.window_start + INTERVAL 1 MINUTE <= v.valid_to))""",
+) + f"""SELECT rule_id, scope_space, scope_region, window_start, scoped_seq, scoped_operator, scoped_threshold, readings,
+  judged_seq, operator AS judged_operator, threshold AS judged_threshold, judged_space, judged_region, value,
+  scoped_seq <> judged_seq AS changed FROM judged WHERE {_CHECK}"""
 RULE_SCOPE_FANOUT_SQL = _with(_RULE_CHANGES, _fanout_as_of()) + (
     f"SELECT space_id, region_id, ts, reading, rule_id, scope_space, scope_region, {_KEY.format(p='')} AS alert_key FROM fan"
 )

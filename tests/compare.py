@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["sensor_metrics", "filter_changes", "space_readings", "rule_changes", "metric_messages"]
+TABLES = ["sensor_metrics", "filter_changes", "space_readings", "rule_changes", "metric_messages", "reading_arrivals", "metric_arrivals"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
