@@ -29,7 +29,7 @@ from rulestream.functions.keys import alert_key
 from rulestream.functions.timecols import window_end, window_start
 from rulestream.operators import changelog as cl
 from rulestream.operators.asof import InForce
-from rulestream.operators.sizing import broadcast_if_small, pin
+from rulestream.operators.sizing import broadcast_if_small, materialize, pin
 
 READING_COLUMNS = ["space_id", "region_id", "ts", "reading"]
 ALERT_COLUMNS = [
@@ -483,3 +483,50 @@ def silences(current_rules: DataFrame, readings: DataFrame, now: Column, hours:
     return gaps.where(long_enough).select(
         "rule_id", "silent_from", F.col("low").alias("silent_until"), (F.col("low") == now).alias("ongoing"), "scope_space", "scope_region"
     )
+
+
+# ---------------------------------------------------------------- overlapping rules
+
+COPIES = 16
+
+
+def overlaps(current: DataFrame, readings: DataFrame) -> DataFrame:
+    """Pairs of current rules that cover the same reading rows: ``rule_a`` <
+    ``rule_b`` and ``shared_rows``.
+
+    Two scopes that overlap are either nested, so they share the rows of the
+    narrower one, or a building and a room, which share the readings of that
+    room in that building. A rule therefore looks up the few scopes that
+    contain its own, and readings are only counted. The wider rules are copied
+    ``COPIES`` times, so that one scope with many rules is many join keys.
+    """
+    timed = readings.where(F.col("ts").isNotNull())
+    cells = materialize(timed.groupBy("space_id", "region_id").agg(F.count(F.lit(1)).alias("rows")), "cells")
+    covered = cells.cube("space_id", "region_id").agg(
+        F.sum("rows").alias("rows"), F.grouping("space_id").alias("all_spaces"), F.grouping("region_id").alias("all_rooms")
+    ).where("(all_spaces = 1 or space_id is not null) and (all_rooms = 1 or region_id is not null)")
+    own = F.col("scope_space").eqNullSafe(F.col("space_id")) & F.col("scope_region").eqNullSafe(F.col("region_id"))
+    rules = materialize(
+        current.join(covered, own).select("rule_id", F.col("scope_space").alias("s"), F.col("scope_region").alias("r"), "rows"),
+        "covering",
+    )
+
+    scope = [F.struct(s.alias("s"), r.alias("r")) for s in (F.col("s"), F.lit(None)) for r in (F.col("r"), F.lit(None))]
+    narrow = rules.select(
+        "*", F.explode(F.array_distinct(F.array(*scope))).alias("wider"), F.pmod(F.xxhash64("rule_id", "s", "r"), F.lit(COPIES)).alias("copy")
+    )
+    wide = rules.select(
+        F.col("rule_id").alias("w_id"), F.col("s").alias("w_s"), F.col("r").alias("w_r"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(COPIES - 1).cast("long"))).alias("w_copy"),
+    )
+    contains = (F.col("copy") == F.col("w_copy")) & F.col("wider.s").eqNullSafe(F.col("w_s")) & F.col("wider.r").eqNullSafe(F.col("w_r"))
+    same = F.col("s").eqNullSafe(F.col("w_s")) & F.col("r").eqNullSafe(F.col("w_r"))
+    once = (F.col("rule_id") < F.col("w_id")) | (~same & (F.col("rule_id") > F.col("w_id")))
+    nested = narrow.join(wide, contains & once).select("rule_id", "w_id", "rows")
+
+    buildings = rules.where("s is not null and r is null").select("rule_id", F.col("s").alias("space_id"))
+    rooms = rules.where("s is null and r is not null").select(F.col("rule_id").alias("w_id"), F.col("r").alias("region_id"))
+    crossing = cells.join(buildings, "space_id").join(rooms, "region_id").where("rule_id <> w_id").select("rule_id", "w_id", "rows")
+    return nested.unionByName(crossing).select(
+        F.least("rule_id", "w_id").alias("rule_a"), F.greatest("rule_id", "w_id").alias("rule_b"), F.col("rows").alias("shared_rows")
+    )

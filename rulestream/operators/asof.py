@@ -17,7 +17,8 @@ version.
 
 A fact may look up several keys (``probes``), for example one per shape of a
 rule's scope. An inner join explodes the probes and runs as one equi join; an
-anti join chains one anti join per probe, all in one pipeline.
+anti join chains one anti join per probe, all in one pipeline. Where a fact's
+versions are wanted together, ``gather`` hands each fact one array of them.
 
 The version side is counted once and broadcast only under the configured row
 bound; beyond it the joins shuffle on ``(key, bucket)`` and adaptive execution
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from rulestream.functions.timecols import bucket_of, interval_micros
 from rulestream.operators.sizing import broadcast_if_small, pin
 
-_VKEY, _VB, _FB, _AT, _PROBE = "_rs_vkey", "_rs_vb", "_rs_fb", "_rs_at", "_rs_probe"
+_VKEY, _VB, _FB, _AT, _PROBE, _SET = "_rs_vkey", "_rs_vb", "_rs_fb", "_rs_at", "_rs_probe", "_rs_set"
 # Bucket of the versions every fact probes; no real bucket can take this number.
 FLAT = -(2**63)
 
@@ -90,9 +91,44 @@ class InForce:
         self.side.unpersist()
 
     def _range(self) -> Column:
-        vf, vt, at = F.col(self.valid_from), F.col(self.valid_to), F.col(_AT)
+        return self._holds_at(F.col(self.valid_from), F.col(self.valid_to))
+
+    @staticmethod
+    def _holds_at(vf: Column, vt: Column) -> Column:
+        at = F.col(_AT)
         return at.isNotNull() & (vf.isNull() | (vf <= at)) & (vt.isNull() | (at < vt))
 
+    def _placed(self, facts: DataFrame, at: Column) -> DataFrame:
+        """Facts with the bucket in which their versions wait."""
+        bucket = bucket_of(F.col(_AT), self.bucket_us)
+        # least / greatest skip NULLs: keep a fact without a time unbucketed
+        clamped = F.when(bucket.isNotNull(), F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi)))
+        return facts.withColumn(_AT, at).withColumn(_FB, clamped)
+
+    def gather(
+        self, facts: DataFrame, *, at: Column, key: str, probe: Column, fields: list[str], into: str, strategy: str = "auto"
+    ) -> DataFrame:
+        """Each fact once, with the versions in force at ``at`` as an array of
+        ``fields`` in column ``into`` (empty if there are none).
+
+        The versions of a key and bucket travel as one array, so facts are
+        neither repeated nor grouped again afterwards.
+        """
+        entry = F.struct(*dict.fromkeys([*fields, self.valid_from, self.valid_to]))
+        sets = self.side.groupBy(F.col(key).alias(_VKEY), _VB).agg(F.collect_list(entry).alias(_SET))
+        out, found = self._placed(facts, at), []
+        for flat, rows in ((False, self.rows - self.flat_rows), (True, self.flat_rows)):
+            if not rows and (flat or self.rows):
+                continue
+            name = f"{_SET}_{flat}"
+            side = sets.where((F.col(_VB) == FLAT) == F.lit(flat)).withColumnRenamed(_SET, name)
+            same = (probe == F.col(_VKEY)) if flat else (probe == F.col(_VKEY)) & (F.col(_FB) == F.col(_VB))
+            out = out.join(broadcast_if_small(side, rows, strategy), same, "left").drop(_VKEY, _VB)
+            found.append(F.col(name))
+        versions = F.flatten(F.array_compact(F.array(*found)))
+        in_force = F.filter(versions, lambda v: self._holds_at(v[self.valid_from], v[self.valid_to]))
+        return out.select(*facts.columns, in_force.alias(into))
+
     def join(
         self,
         facts: DataFrame,
@@ -117,10 +153,7 @@ class InForce:
         fact_cols = facts.columns
         if self.rows == 0 or not probes:
             return self._nothing_in_force(facts, how)
-        bucket = bucket_of(F.col(_AT), self.bucket_us)
-        # least / greatest skip NULLs: keep a fact without a time unbucketed
-        clamped = F.when(bucket.isNotNull(), F.least(F.greatest(bucket, F.lit(self.lo)), F.lit(self.hi)))
-        fb = facts.withColumn(_AT, at).withColumn(_FB, clamped)
+        fb = self._placed(facts, at)
         extra = [condition] if condition is not None else []
         side = self.side.withColumn(_VKEY, key)
         if how == "inner":

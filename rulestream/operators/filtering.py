@@ -24,6 +24,8 @@ from rulestream.operators.asof import InForce
 from rulestream.operators.sizing import broadcast_if_small, pin
 
 METRIC_COLUMNS = ["sensor_id", "region_id", "ts", "data_type", "value"]
+# What it takes to judge a metric by a filter and to name the filter.
+_JUDGED = ["f_filter_id", "f_kind", "f_op", "f_x", "f_cut"]
 
 
 def prefixed(df: DataFrame) -> DataFrame:
@@ -91,6 +93,20 @@ class Filters:
         if self._current is not None:
             self._current[0].unpersist()
 
+    # -- metrics with their filters, each metric once
+    def in_force(self, metrics: DataFrame, into: str) -> DataFrame:
+        """Metrics with the array of filters in force for their region at their time."""
+        return self.index().gather(
+            metrics, at=F.col("ts"), key="f_region", probe=F.col("region_id"), fields=_JUDGED, into=into, strategy=self.strategy
+        )
+
+    def in_force_now(self, metrics: DataFrame, into: str) -> DataFrame:
+        """Metrics with the array of current filters of their region."""
+        current = prefixed(self.current()).groupBy("f_region").agg(F.collect_list(F.struct(*_JUDGED)).alias("_found"))
+        side = pin(current)
+        joined = metrics.join(broadcast_if_small(side, side.count(), self.strategy), F.col("region_id") == F.col("f_region"), "left")
+        return joined.select(*metrics.columns, F.flatten(F.array_compact(F.array("_found"))).alias(into))
+
     # -- verdicts
     def passing(self, metrics: DataFrame, mode: str = "as_of") -> DataFrame:
         return self._judge(metrics, mode, "left_anti")
@@ -148,14 +164,18 @@ def apply_filters(
     return Filters(changes, on_invalid=on_invalid, strategy=strategy).passing(metrics, mode)
 
 
+def _failing(filters: str) -> Column:
+    """The filters of an array column that the row's metric fails."""
+    return F.filter(filters, lambda f: ~filter_holds(f["f_kind"], f["f_op"], f["f_x"], f["f_cut"], "value", "ts"))
+
+
 def rejections(filters: Filters, metrics: DataFrame) -> DataFrame:
     """Dropped metric rows with the sorted ids of the filters they failed."""
-    with_id = metrics.withColumn("_rid", F.monotonically_increasing_id())
-    failed = filters.judged(with_id).where(~F.col("holds"))
-    return failed.groupBy("_rid").agg(
-        *[F.any_value(c).alias(c) for c in METRIC_COLUMNS],
-        F.array_sort(F.collect_set("f_filter_id")).alias("failed_filters"),
-    ).drop("_rid")
+    failed = F.transform(_failing("_in_force"), lambda f: f["f_filter_id"])
+    judged = filters.in_force(metrics.select(*METRIC_COLUMNS), "_in_force").select(
+        *METRIC_COLUMNS, F.array_sort(F.array_distinct(failed)).alias("failed_filters")
+    )
+    return judged.where(F.size("failed_filters") > 0)
 
 
 def effectiveness(filters: Filters, metrics: DataFrame) -> DataFrame:
@@ -180,37 +200,19 @@ def effectiveness(filters: Filters, metrics: DataFrame) -> DataFrame:
 
 def pass_rates(filters: Filters, metrics: DataFrame) -> DataFrame:
     """Daily metrics, passed and dropped per region under as-of filtering."""
-
-    def daily(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy(F.col("region_id").alias("g_region"), day_of("ts").alias("g_day")).agg(
-            F.count(F.lit(1)).alias(name)
-        )
-
-    lean = metrics.select("region_id", "ts", "value")
-    total = daily(lean, "metrics")
-    passed = daily(filters.passing(lean), "passed")
-    passed = passed.withColumnRenamed("g_region", "p_region").withColumnRenamed("g_day", "p_day")
-    cond = F.col("g_region").eqNullSafe(F.col("p_region")) & F.col("g_day").eqNullSafe(F.col("p_day"))
-    joined = total.join(passed, cond, "left")
-    passed_n = F.coalesce(F.col("passed"), F.lit(0)).cast("long")
-    return joined.select(
-        F.col("g_region").alias("region_id"),
-        F.col("g_day").alias("day"),
-        F.col("metrics").cast("long").alias("metrics"),
-        passed_n.alias("passed"),
-        (F.col("metrics") - passed_n).cast("long").alias("dropped"),
+    judged = filters.in_force(metrics.select("region_id", "ts", "value"), "_in_force").select(
+        "region_id", day_of("ts").alias("day"), (F.size(_failing("_in_force")) == 0).alias("passes")
+    )
+    return judged.groupBy("region_id", "day").agg(
+        F.count(F.lit(1)).alias("metrics"), F.count_if("passes").alias("passed"), F.count_if(~F.col("passes")).alias("dropped")
     )
 
 
 def mode_differences(filters: Filters, metrics: DataFrame) -> DataFrame:
     """Metric rows whose verdict differs between as-of and snapshot filtering."""
-    as_of_only = filters.dropped(filters.passing(metrics, "as_of"), "snapshot")
-    snapshot_only = filters.dropped(filters.passing(metrics, "snapshot"), "as_of")
-    return as_of_only.select(
-        *METRIC_COLUMNS, F.lit(True).alias("as_of_pass"), F.lit(False).alias("snapshot_pass")
-    ).unionByName(
-        snapshot_only.select(*METRIC_COLUMNS, F.lit(False).alias("as_of_pass"), F.lit(True).alias("snapshot_pass"))
-    )
+    both = filters.in_force_now(filters.in_force(metrics.select(*METRIC_COLUMNS), "_then"), "_now")
+    passes = [(F.size(_failing(side)) == 0).alias(name) for side, name in (("_then", "as_of_pass"), ("_now", "snapshot_pass"))]
+    return both.select(*METRIC_COLUMNS, *passes).where("as_of_pass <> snapshot_pass")
 
 
 def unfiltered_regions(filters: Filters, metrics: DataFrame) -> DataFrame:

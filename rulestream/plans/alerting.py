@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulestream.functions.timecols import day_of
 from rulestream.operators import alerting as al
-from rulestream.operators.sizing import broadcast_if_small, materialize
+from rulestream.operators.sizing import materialize
 from rulestream.plans.changelogs import rules_of
 from rulestream.session import new_run_dir
 from rulestream.sources.tables import land, read_table
@@ -264,46 +264,8 @@ def rule_backtest(
 
 
 def overlapping_rule_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of current rules covering the same reading rows, with the count.
-
-    Two scopes overlap on the rows matching their intersection scope, so the
-    count comes from per-(building, room) row counts, never from pairing
-    readings. Candidate pairs come from the current-rules table (bounded by the
-    number of rules), joined on compatible scopes.
-    """
-    current = rules_of(spark, folder).current().select("rule_id", "scope_space", "scope_region")
-    current = materialize(current)
-    n_rules = current.count()
-    a = current.select(F.col("rule_id").alias("rule_a"), F.col("scope_space").alias("a_s"), F.col("scope_region").alias("a_r"))
-    b = current.select(F.col("rule_id").alias("rule_b"), F.col("scope_space").alias("b_s"), F.col("scope_region").alias("b_r"))
-    compatible = (
-        (F.col("rule_a") < F.col("rule_b"))
-        & (F.col("a_s").isNull() | F.col("b_s").isNull() | (F.col("a_s") == F.col("b_s")))
-        & (F.col("a_r").isNull() | F.col("b_r").isNull() | (F.col("a_r") == F.col("b_r")))
-    )
-    pairs = a.join(broadcast_if_small(b, n_rules), compatible).select(
-        "rule_a",
-        "rule_b",
-        F.coalesce("a_s", "b_s").alias("scope_space"),
-        F.coalesce("a_r", "b_r").alias("scope_region"),
-    )
-    pairs = materialize(pairs)
-    scopes = pairs.select("scope_space", "scope_region").distinct().withColumn(
-        "rule_id", F.concat_ws("\u0000", F.coalesce("scope_space", F.lit("")), F.coalesce("scope_region", F.lit("")))
-    ).withColumn("operator", F.lit(">=")).withColumn("threshold", F.lit(0.0))
-    per_combo = (
-        readings_of(spark, folder)
-        .where(F.col("ts").isNotNull())
-        .groupBy("space_id", "region_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    matched = al.match_current(scopes, per_combo).groupBy(
-        F.col("r_space").alias("m_s"), F.col("r_region").alias("m_r")
-    ).agg(F.sum("rows").alias("shared_rows"))
-    cond = F.col("scope_space").eqNullSafe(F.col("m_s")) & F.col("scope_region").eqNullSafe(F.col("m_r"))
-    return pairs.join(matched, cond).where(F.col("shared_rows") > 0).select(
-        "rule_a", "rule_b", F.col("shared_rows").cast("long").alias("shared_rows")
-    )
+    """Pairs of current rules covering the same reading rows, with the count."""
+    return al.overlaps(rules_of(spark, folder).current(), readings_of(spark, folder))
 
 
 def approx_window_average_quantiles_by_rule(spark: SparkSession, folder: str) -> DataFrame:

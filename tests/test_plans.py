@@ -48,3 +48,18 @@ def test_alerting_rolls_up_before_the_fanout(spark, data_root):
     # nearer the scan comes first: the rollup shuffle precedes the rule join
     assert first_exchange < first_join
     assert any("partial_" in line for line in above[:first_exchange + 1])
+
+
+def test_reports_judge_each_metric_once_where_it_is_read(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    for report in (pf.filter_rejections, pf.filter_mode_differences, pf.filter_pass_rates):
+        plan = _plan(report(spark, folder))
+        assert plan.count("sensor_metrics.parquet") == 1
+        above = _ancestors(plan, "sensor_metrics.parquet")
+        shuffled = [line for line in above if "Exchange" in line]
+        assert not shuffled or any("partial_count" in line for line in above)
+
+
+def test_overlapping_rules_meet_in_equi_joins(spark, data_root):
+    plan = _plan(pa.overlapping_rule_pairs(spark, os.path.join(data_root, "sf0.001")))
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
