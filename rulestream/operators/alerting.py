@@ -8,10 +8,12 @@ readings meets the rule's ``operator`` and ``threshold`` exactly.
 Scale design. Readings are first rolled up per ``(space_id, region_id,
 window)`` with partial aggregation, so a busy building or room is collapsed on
 each task before any shuffle; the rule fan-out then runs over the rollup, not
-over raw readings. Matching is one equi join on a scope key: a rule's key is
+over raw readings. Matching is an equi join on a scope key: a rule's key is
 its shape (building and room, building only, room only, neither) with the ids
 it names, and each row probes the key every present shape would give it, so
-no theta join is needed.
+no theta join is needed. Shapes with few rules are broadcast together; the
+others are shuffled, and rules without a scope then answer to ``COPIES`` keys,
+so that no key meets every reading.
 In ``as_of`` mode the rollup meets the rule versions in force for its whole
 window. Versions that start or end inside a window are few; only they meet the
 raw readings, and only those of the windows they change in.
@@ -19,7 +21,8 @@ raw readings, and only those of the windows they change in.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +32,8 @@ from rulestream.functions.keys import alert_key
 from rulestream.functions.timecols import window_end, window_start
 from rulestream.operators import changelog as cl
 from rulestream.operators.asof import InForce
-from rulestream.operators.sizing import broadcast_if_small, materialize, pin
+from rulestream.operators.sizing import broadcast_if_small, materialize, pin, split_by_size
+from rulestream.session import broadcast_rows
 
 READING_COLUMNS = ["space_id", "region_id", "ts", "reading"]
 ALERT_COLUMNS = [
@@ -57,6 +61,9 @@ AGGREGATE_COLUMNS = [
     "last_ts",
 ]
 
+# Keys over which a rule is copied where many readings or rules would share one.
+COPIES = 16
+
 # Scope shapes, and for each the reading columns its rules compare.
 SHAPES = {
     "space_room": ("space_id", "region_id"),
@@ -75,19 +82,22 @@ def rule_scope_key() -> Column:
     return _scope_key(F.col("r_shape"), F.coalesce("r_space", F.lit("")), F.coalesce("r_region", F.lit("")))
 
 
-def reading_probes(shapes) -> list[Column]:
+def copied_scope_key() -> Column:
+    """As :func:`rule_scope_key`, but a rule without a scope takes ``COPIES`` rows, each with its own key."""
+    copies = F.array(*[_scope_key(F.col("r_shape"), F.lit(str(i)), F.lit("")) for i in range(COPIES)])
+    return F.explode(F.when(F.col("r_shape") == "any", copies).otherwise(F.array(rule_scope_key())))
+
+
+def reading_probes(shapes: Iterable[str], spread: list[str] | None = None) -> list[Column]:
     """One probe per scope shape: the key a rule of that shape covering the
-    reading would have. A NULL id never equals a named scope."""
+    reading would have. A NULL id never equals a named scope. ``spread`` names
+    the columns that choose one of the copies of a rule without a scope."""
+    copy = F.lit("") if spread is None else F.pmod(F.xxhash64(*spread), F.lit(COPIES)).cast("string")
     out = []
     for shape in sorted(shapes):
         space_col, region_col = SHAPES[shape]
-        out.append(
-            _scope_key(
-                F.lit(shape),
-                F.col(space_col) if space_col else F.lit(""),
-                F.col(region_col) if region_col else F.lit(""),
-            )
-        )
+        space = F.col(space_col) if space_col else copy if shape == "any" else F.lit("")
+        out.append(_scope_key(F.lit(shape), space, F.col(region_col) if region_col else F.lit("")))
     return out
 
 
@@ -158,8 +168,22 @@ class Rules:
         return reading_probes(self.index().groups)
 
     def match(self, facts: DataFrame, at: Column, how: str = "inner", condition: Column | None = None) -> DataFrame:
-        """Facts with ``space_id``/``region_id`` against rule scopes in force at ``at``."""
-        return self.index().join(facts, at=at, key=rule_scope_key(), probes=self.probes(), how=how, condition=condition)
+        """Facts with ``space_id``/``region_id`` against rule scopes in force at
+        ``at``: ``inner`` pairs them, ``left_anti`` keeps facts without a rule."""
+        index = self.index()
+        small, large = split_by_size(index.groups, broadcast_rows(facts.sparkSession))
+
+        def matched(df: DataFrame, shapes: list[str], key: Column, spread: list[str] | None) -> DataFrame:
+            probes = reading_probes(shapes, spread)
+            return index.join(df, at=at, key=key, probes=probes, how=how, condition=condition, groups=shapes)
+
+        if how == "left_anti":
+            rest = matched(facts, small, rule_scope_key(), None)
+            return reduce(lambda df, shape: matched(df, [shape], copied_scope_key(), facts.columns), large, rest)
+        if not large:
+            return matched(facts, small, rule_scope_key(), None)
+        found = matched(facts, large, copied_scope_key(), facts.columns)
+        return found.unionByName(matched(facts, small, rule_scope_key(), None)) if small else found
 
     def check_at(self, facts: DataFrame, at: Column) -> DataFrame:
         """Facts with ``rule_id`` paired with that rule's version in force at ``at``."""
@@ -394,19 +418,25 @@ class CurrentRules:
 
     def __init__(self, current_rules: DataFrame) -> None:
         rules = prefixed(current_rules.withColumn("seq", F.lit(0).cast("long")))
-        self.side = pin(rules.withColumn("_rs_vkey", rule_scope_key()))
+        self.side = pin(rules)
         stats = self.side.groupBy("r_shape").agg(F.count(F.lit(1)).alias("c")).collect()
-        self.shapes = {r["r_shape"] for r in stats}
-        self.rows = sum(r["c"] for r in stats)
+        self.shapes = {r["r_shape"]: r["c"] for r in stats}
+        self.rows = sum(self.shapes.values())
 
     def match(self, parts: DataFrame) -> DataFrame:
         """Rows with ``space_id`` and ``region_id`` joined to the rules whose
-        scope covers them: one equi join on the scope key, one probe per shape."""
+        scope covers them: equi joins on the scope key, one probe per shape."""
         if not self.shapes:
-            return parts.join(self.side.drop("_rs_vkey"), F.lit(False), "inner")
-        probed = parts.withColumn("_rs_probe", F.explode(F.array(*reading_probes(self.shapes))))
-        side = broadcast_if_small(self.side, self.rows)
-        return probed.join(side, F.col("_rs_probe") == F.col("_rs_vkey"), "inner").drop("_rs_probe", "_rs_vkey")
+            return parts.join(self.side, F.lit(False), "inner")
+        small, large = split_by_size(self.shapes, broadcast_rows(parts.sparkSession))
+        found = []
+        for shapes, key, spread in ((small, rule_scope_key(), None), (large, copied_scope_key(), parts.columns)):
+            if shapes:
+                side = self.side.where(F.col("r_shape").isin(shapes)).withColumn("_rs_vkey", key)
+                side = broadcast_if_small(side, sum(self.shapes[s] for s in shapes))
+                probed = parts.withColumn("_rs_probe", F.explode(F.array(*reading_probes(shapes, spread))))
+                found.append(probed.join(side, F.col("_rs_probe") == F.col("_rs_vkey")).drop("_rs_probe", "_rs_vkey"))
+        return reduce(DataFrame.unionByName, found)
 
     def check(self, aggregates: DataFrame) -> DataFrame:
         """Aggregates with the operator and threshold their rule has now;
@@ -487,8 +517,6 @@ def silences(current_rules: DataFrame, readings: DataFrame, now: Column, hours:
 
 # ---------------------------------------------------------------- overlapping rules
 
-COPIES = 16
-
 
 def overlaps(current: DataFrame, readings: DataFrame) -> DataFrame:
     """Pairs of current rules that cover the same reading rows: ``rule_a`` <

@@ -46,7 +46,8 @@ class InForce:
     The versions are exploded over buckets and kept once; each join names the
     key (a Column over the versions, scalar or struct) that a fact's probe
     must equal, so one prepared side serves several kinds of lookup. ``group``
-    names a column whose distinct values are recorded (``groups``).
+    names a column by whose values versions are counted (``groups``); a join
+    may be limited to some of them.
     """
 
     def __init__(
@@ -80,12 +81,18 @@ class InForce:
             .agg(F.count(F.lit(1)).alias("rows"))
             .collect()
         )
-        self.rows = sum(r["rows"] for r in stats)
-        self.flat_rows = sum(r["rows"] for r in stats if r["flat"])
-        self.groups = {r["g"] for r in stats}
+        self._counts = {(r["g"], r["flat"]): r["rows"] for r in stats}
+        self._group = group
+        self.rows, self.flat_rows = self._sizes(None)
+        self.groups = {g: self._sizes([g])[0] for g, _ in self._counts}
         self.columns = [c for c in versions.columns]
         live.unpersist()
 
+    def _sizes(self, groups: list[str] | None) -> tuple[int, int]:
+        """Rows of all or some groups, and how many of them every fact probes."""
+        some = {k: n for k, n in self._counts.items() if groups is None or k[0] in groups}
+        return sum(some.values()), sum(n for (_, flat), n in some.items() if flat)
+
     def release(self) -> None:
         """Drop the cached version side."""
         self.side.unpersist()
@@ -139,6 +146,7 @@ class InForce:
         how: str = "inner",
         condition: Column | None = None,
         strategy: str = "auto",
+        groups: list[str] | None = None,
     ) -> DataFrame:
         """Join ``facts`` with the versions in force at ``at``.
 
@@ -147,18 +155,20 @@ class InForce:
         ``inner`` (one row per fact and matching version), ``left_anti`` (facts
         with no match) or ``left_semi`` (facts with a match, once each).
         ``strategy`` is ``auto``, ``broadcast`` or ``partitioned`` (see
-        :func:`broadcast_if_small`).
+        :func:`broadcast_if_small`). ``key`` may explode an array, for versions
+        that answer to several keys. ``groups`` leaves out all other versions.
         """
-        self._strategy = strategy
+        sizes = self._sizes(groups)
         fact_cols = facts.columns
-        if self.rows == 0 or not probes:
+        if sizes[0] == 0 or not probes:
             return self._nothing_in_force(facts, how)
         fb = self._placed(facts, at)
         extra = [condition] if condition is not None else []
-        side = self.side.withColumn(_VKEY, key)
+        side = self.side if groups is None else self.side.where(F.col(self._group).isin(groups))
+        side = side.withColumn(_VKEY, key)
         if how == "inner":
-            return self._inner(side, fb, fact_cols, probes, extra)
-        parts = self._anti_parts(side, probes, extra)
+            return self._inner(side, sizes, strategy, fb, fact_cols, probes, extra)
+        parts = self._anti_parts(side, sizes, strategy, probes, extra)
         if how == "left_anti":
             out = fb
             for side, cond in parts:
@@ -184,27 +194,34 @@ class InForce:
         extra = [F.lit(None).cast(types[c]).alias(c) for c in self.columns if c not in facts.columns]
         return facts.select("*", *extra).where(F.lit(False))
 
-    def _inner(self, side: DataFrame, fb: DataFrame, fact_cols: list[str], probes: list[Column], extra: list[Column]) -> DataFrame:
-        buckets = [F.col(_FB)] if self.flat_rows == 0 else [F.col(_FB), F.lit(FLAT).cast("long")]
-        if self.flat_rows == self.rows:
+    def _inner(
+        self, side: DataFrame, sizes: tuple[int, int], strategy: str, fb: DataFrame, fact_cols: list[str],
+        probes: list[Column], extra: list[Column],
+    ) -> DataFrame:
+        rows, flat_rows = sizes
+        buckets = [F.col(_FB)] if flat_rows == 0 else [F.col(_FB), F.lit(FLAT).cast("long")]
+        if flat_rows == rows:
             buckets = [F.lit(FLAT).cast("long")]
         probe_rows = [F.struct(p.alias("k"), bk.alias("b")) for p in probes for bk in buckets]
         exploded = fb.withColumn(_PROBE, F.explode(F.array(*probe_rows)))
         conds = [F.col(_PROBE + ".k") == F.col(_VKEY), F.col(_PROBE + ".b") == F.col(_VB), self._range(), *extra]
-        side = broadcast_if_small(side, self.rows, self._strategy)
+        side = broadcast_if_small(side, rows, strategy)
         out_cols = fact_cols + [c for c in self.columns if c not in fact_cols]
         return exploded.join(side, reduce(lambda a, b: a & b, conds), "inner").select(*out_cols)
 
-    def _anti_parts(self, all_side: DataFrame, probes: list[Column], extra: list[Column]):
+    def _anti_parts(
+        self, all_side: DataFrame, sizes: tuple[int, int], strategy: str, probes: list[Column], extra: list[Column]
+    ) -> list[tuple[DataFrame, Column]]:
         parts = []
-        bucket_rows = self.rows - self.flat_rows
+        rows, flat_rows = sizes
+        bucket_rows = rows - flat_rows
         if bucket_rows:
-            side = broadcast_if_small(all_side.where(F.col(_VB) != FLAT), bucket_rows, self._strategy)
+            side = broadcast_if_small(all_side.where(F.col(_VB) != FLAT), bucket_rows, strategy)
             for p in probes:
                 conds = [p == F.col(_VKEY), F.col(_FB) == F.col(_VB), self._range(), *extra]
                 parts.append((side, reduce(lambda a, b: a & b, conds)))
-        if self.flat_rows:
-            side = broadcast_if_small(all_side.where(F.col(_VB) == FLAT), self.flat_rows, self._strategy)
+        if flat_rows:
+            side = broadcast_if_small(all_side.where(F.col(_VB) == FLAT), flat_rows, strategy)
             for p in probes:
                 conds = [p == F.col(_VKEY), self._range(), *extra]
                 parts.append((side, reduce(lambda a, b: a & b, conds)))

@@ -52,3 +52,14 @@ def broadcast_if_small(df: DataFrame, rows: int, strategy: str = "auto") -> Data
 def counted_broadcast(df: DataFrame) -> DataFrame:
     """Count ``df`` and broadcast it if it is small enough."""
     return broadcast_if_small(df, df.count())
+
+
+def split_by_size(rows: dict[str, int], bound: int) -> tuple[list[str], list[str]]:
+    """Split the groups of a control table, given their row counts, into those
+    that fit a broadcast together (smallest first) and all others."""
+    small, total = [], 0
+    for name in sorted(rows, key=lambda g: (rows[g], g)):
+        total += rows[name]
+        if total <= bound:
+            small.append(name)
+    return small, sorted(set(rows) - set(small))
