@@ -24,12 +24,13 @@ from rulestream.llm.tokens import END_ID, encoded
 SCHEMA = "shard int, doc_id long, n_tokens long, first long, tokens array<int>"
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 1000
+KNOWN_PIECES = 500_000
 
 
 def _shard(tokenizer_file: str, end_id: int | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        for keys, ids, bounds in encoded(batches, tokenizer_file, end_id):
+        for keys, ids, bounds in encoded(batches, tokenizer_file, end_id, KNOWN_PIECES):
             counts = np.diff(bounds)
             tokens = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
             yield pa.record_batch(

@@ -134,20 +134,21 @@ def _cut(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> Encoder:
+def _encoder(tokenizer_file: str, known_pieces: int) -> Encoder:
     """The encoder of this Python worker, kept between its tasks."""
-    return Encoder(tokenizer_file)
+    return Encoder(tokenizer_file, known_pieces)
 
 
 def encoded(
-    batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int | None
+    batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int | None, known_pieces: int = KNOWN_PIECES
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Encode record batches of (id, text), a few megabytes of text at a time.
 
     Yields the ids of the documents, all their token ids end to end (with
     ``end_id`` after each document) and the bounds of each document in them.
+    A worker remembers ``known_pieces``: more save time and cost memory.
     """
-    encoder = _encoder(tokenizer_file)
+    encoder = _encoder(tokenizer_file, known_pieces)
     for batch in batches:
         keys, column = batch.column(0), batch.column(1)
         sizes = np.cumsum(np.asarray(pc.binary_length(column).fill_null(0)), dtype=np.int64)
