@@ -355,6 +355,38 @@ OVERLAPPING_RULE_PAIRS_SQL = _with(_RULE_CHANGES) + f"""SELECT a.rule_id AS rule
 FROM space_readings r JOIN rc_current a ON {_COVERS.replace('v.', 'a.')} JOIN rc_current b ON {_COVERS.replace('v.', 'b.')}
 WHERE a.rule_id < b.rule_id AND r.ts IS NOT NULL GROUP BY a.rule_id, b.rule_id"""
 
+RULE_CHANGE_IMPACT_SQL = _with(
+    _RULE_CHANGES,
+    """edits AS (SELECT *, lag(seq) OVER w AS previous_seq FROM rc_versions WINDOW w AS (PARTITION BY rule_id ORDER BY ts, seq)),
+judges AS (
+  SELECT e.seq AS edit, true AS is_new, e.valid_from, e.valid_to, j.scope_space, j.scope_region, j.operator, j.threshold
+  FROM edits e JOIN rc_versions j ON j.seq = e.seq WHERE j.is_active
+  UNION ALL
+  SELECT e.seq, false, e.valid_from, e.valid_to, j.scope_space, j.scope_region, j.operator, j.threshold
+  FROM edits e JOIN rc_versions j ON j.seq = e.previous_seq WHERE j.is_active)""",
+    f"""averages AS (
+  SELECT v.edit, v.is_new, v.operator, v.threshold, epoch_us(r.ts) // {MINUTE_US} AS minute, avg(r.reading) AS value
+  FROM judges v JOIN space_readings r ON v.valid_from <= r.ts AND (v.valid_to IS NULL OR r.ts < v.valid_to) AND {_COVERS}
+  WHERE r.reading IS NOT NULL GROUP BY ALL)""",
+    f"fired AS (SELECT edit, minute, bool_or(is_new) AS n, bool_or(NOT is_new) AS o FROM averages WHERE {_CHECK} GROUP BY ALL)",
+) + """SELECT e.seq, e.rule_id, e.valid_from, e.previous_seq, count(*) FILTER (WHERE n AND o) AS kept,
+  count(*) FILTER (WHERE n AND NOT o) AS gained, count(*) FILTER (WHERE o AND NOT n) AS lost
+FROM edits e LEFT JOIN fired f ON f.edit = e.seq GROUP BY e.seq, e.rule_id, e.valid_from, e.previous_seq"""
+# Proposals without the numbers and names they are given.
+ROOM_THRESHOLDS_SQL = _with(
+    _RULE_CHANGES,
+    f"""averages AS (
+  SELECT space_id, region_id, avg(reading) AS value FROM space_readings
+  WHERE ts IS NOT NULL AND reading IS NOT NULL AND space_id IS NOT NULL AND region_id IS NOT NULL
+  GROUP BY space_id, region_id, epoch_us(ts) // {MINUTE_US} HAVING NOT isnan(avg(reading)))""",
+    "sizes AS (SELECT space_id, region_id, count(*) AS windows FROM averages GROUP BY ALL)",
+    """exceeded AS (SELECT *, rank() OVER (PARTITION BY space_id, region_id ORDER BY value DESC) - 1 AS above FROM averages)""",
+) + """SELECT e.space_id AS scope_space, e.region_id AS scope_region, '>' AS operator, min(e.value) AS threshold, s.windows
+FROM exceeded e JOIN sizes s USING (space_id, region_id)
+WHERE e.above * 100 <= s.windows AND NOT EXISTS (
+  SELECT 1 FROM rc_current c WHERE c.scope_space = e.space_id AND c.scope_region = e.region_id)
+GROUP BY ALL"""
+
 # ----------------------------------------------------------------- quality
 
 DUPLICATE_METRIC_ROWS_SQL = """SELECT sensor_id, region_id, ts, data_type, value, count(*) AS copies FROM sensor_metrics
