@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulestream.llm.text import slices
+
 _TAILS = r"\||/?s>|/?INST\]|/?SYS>>"
 _ESCAPE = rf"([<\[|])(\\*)({_TAILS}|>)"
 _UNESCAPE = re.compile(rf"([<\[|])\\(\\*)({_TAILS}|>)")
@@ -43,14 +45,13 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def _scatter(out: np.ndarray, column: pa.Array, at: np.ndarray) -> None:
-    """Copy every text of ``column`` to its place in ``out``."""
-    _, where, data = column.buffers()
-    offsets = np.frombuffer(where, np.int64)[column.offset : column.offset + len(column) + 1]
-    length = np.diff(offsets)
-    if not length.any():
-        return
-    values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-    out[np.repeat(at - (offsets[:-1] - offsets[0]), length) + np.arange(len(values))] = values
+    """Copy every text of ``column`` to its place in ``out``. Places of single
+    bytes are worked out for a few megabytes at a time; a long text is copied whole."""
+    for row, end, values, offsets in slices(column):
+        if end - row == 1:
+            out[at[row] : at[row] + len(values)] = values
+        else:
+            out[np.repeat(at[row:end] - offsets[:-1], np.diff(offsets)) + np.arange(len(values))] = values
 
 
 def assemble(turns: pa.Table, trained: str) -> pa.RecordBatch:
