@@ -5,18 +5,19 @@ A rule's scope (``applied_on``) may name a building (``spaceID``) and a room
 defines the grouping key. A window fires when the average of its non-null
 readings meets the rule's ``operator`` and ``threshold`` exactly.
 
-Scale design. Readings are first rolled up per ``(space_id, region_id,
-window)`` with partial aggregation, so a busy building or room is collapsed on
-each task before any shuffle; the rule fan-out then runs over the rollup, not
-over raw readings. Matching is an equi join on a scope key: a rule's key is
+Scale design. Readings are first summed per window and scope that some rule
+names, with partial aggregation on each task before the shuffle. The rules are
+joined to these sums, so a rule meets one row per window, however many rooms it
+covers, and its windows need no further shuffle. Matching is an equi join on a scope key: a rule's key is
 its shape (building and room, building only, room only, neither) with the ids
 it names, and each row probes the key every present shape would give it, so
 no theta join is needed. Shapes with few rules are broadcast together; the
 others are shuffled, and rules without a scope then answer to ``COPIES`` keys,
 so that no key meets every reading.
-In ``as_of`` mode the rollup meets the rule versions in force for its whole
-window. Versions that start or end inside a window are few; only they meet the
-raw readings, and only those of the windows they change in.
+In ``as_of`` mode the sums meet the rule versions in force for their whole
+window. A version that starts or ends inside a window takes the sums of the
+whole minutes and seconds it was in force, and single readings only of the
+seconds in which it starts and ends.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rulestream.functions.checks import RULE_OPERATORS, threshold_check
 from rulestream.functions.keys import alert_key
-from rulestream.functions.timecols import window_end, window_start
+from rulestream.functions.timecols import interval_micros, window_end, window_start
 from rulestream.operators import changelog as cl
 from rulestream.operators.asof import InForce
 from rulestream.operators.sizing import broadcast_if_small, materialize, pin, split_by_size
@@ -101,6 +102,25 @@ def reading_probes(shapes: Iterable[str], spread: list[str] | None = None) -> li
     return out
 
 
+def scope_probe(spread: str | None = None) -> Column:
+    """The ``scope`` of a row as a join key, which rules of that scope equal.
+    ``spread`` chooses one of the copies of a rule without a scope."""
+    if spread is None:
+        return F.col("scope")
+    (copy,) = reading_probes(["any"], [spread])
+    return F.when(F.col("scope.s") == "any", copy).otherwise(F.col("scope"))
+
+
+def by_scope(facts: DataFrame, rules: DataFrame, shapes: dict[str, int]) -> DataFrame:
+    """Facts with ``space_id`` and ``region_id`` once for each ``scope`` that
+    covers them. ``shapes`` counts the rules per scope shape; if they are few,
+    scopes that no rule names are left out."""
+    scoped = facts.withColumn("scope", F.explode(F.array(*reading_probes(shapes or SHAPES))))
+    if not 0 < sum(shapes.values()) <= broadcast_rows(facts.sparkSession):
+        return scoped
+    return scoped.join(F.broadcast(rules.select(rule_scope_key().alias("scope")).distinct()), "scope", "left_semi")
+
+
 def scope_shape(space: Column, region: Column) -> Column:
     """Which of the four scope shapes a rule has, from the ids it names."""
     return (
@@ -136,6 +156,7 @@ class Rules:
         self._index: InForce | None = None
         self._versions: DataFrame | None = None
         self._active: DataFrame | None = None
+        self._partial: dict[str | int, tuple[DataFrame, int]] = {}
 
     def versions(self) -> DataFrame:
         if self._versions is None:
@@ -163,9 +184,23 @@ class Rules:
             self._index.release()
         if self._active is not None:
             self._active.unpersist()
+        for versions, _ in self._partial.values():
+            versions.unpersist()
 
-    def probes(self) -> list[Column]:
-        return reading_probes(self.index().groups)
+    def by_scope(self, facts: DataFrame) -> DataFrame:
+        """Facts once for each scope that covers them and that a rule names."""
+        return by_scope(facts, self.active(), self.index().groups)
+
+    def match_scopes(self, sums: DataFrame, at: Column, condition: Column) -> DataFrame:
+        """Rows with a ``scope`` and the rule versions of that scope in force at ``at``."""
+        index = self.index()
+        small, large = split_by_size(index.groups, broadcast_rows(sums.sparkSession))
+        found = index.join(sums, at=at, key=rule_scope_key(), probes=[scope_probe()], condition=condition, groups=small)
+        if not large:
+            return found
+        probes = [scope_probe("window_start")]
+        rest = index.join(sums, at=at, key=copied_scope_key(), probes=probes, condition=condition, groups=large)
+        return found.unionByName(rest) if small else rest
 
     def match(self, facts: DataFrame, at: Column, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """Facts with ``space_id``/``region_id`` against rule scopes in force at
@@ -189,9 +224,16 @@ class Rules:
         """Facts with ``rule_id`` paired with that rule's version in force at ``at``."""
         return self.index().join(facts, at=at, key=F.col("r_rule_id"), probes=[F.col("rule_id")])
 
-    def partial_windows(self, size: str | int) -> DataFrame:
+    def partial_windows(self, size: str | int) -> tuple[DataFrame, int]:
         """Active versions with each window they are in force in for a part
-        only: at most the one they start in and the one they end in."""
+        only, and their number. A version has at most two such windows: the one
+        it starts in and the one it ends in."""
+        if size not in self._partial:
+            found = pin(self._partial_windows(size))
+            self._partial[size] = (found, found.count())
+        return self._partial[size]
+
+    def _partial_windows(self, size: str | int) -> DataFrame:
         since, until = F.col("valid_from"), F.col("valid_to")
         edges = F.array_distinct(F.array_compact(F.array(window_start(since, size), window_start(until, size))))
         at = self.active().withColumn("p_window", F.explode(edges))
@@ -253,67 +295,98 @@ def merge_parts(fanned: DataFrame, size: str | int, carry: list[str] = ()) -> Da
     """Merge matched rollup parts per rule scope and window: counts and sums
     add, the latest time is the maximum, and value is total / n (NULL for
     n = 0). ``carry`` keeps columns fixed per rule, such as its check."""
-    keys = ["rule_id", "scope_space", "scope_region", "window_start", *carry]
-    return fanned.groupBy(*keys).agg(
+    keys = [*PART_KEYS, *carry]
+    merged = fanned.groupBy(*keys).agg(
         F.sum("rows").alias("rows"),
         F.sum("n").alias("n"),
         F.sum("total").alias("total"),
         F.max("last_ts").alias("last_ts"),
-    ).select(
-        *keys,
-        window_end("window_start", size).alias("window_end"),
-        "rows",
-        "n",
-        "total",
-        F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("value"),
-        "last_ts",
     )
+    return averaged(merged, size, carry)
 
 
-PART_COLUMNS = [
-    "rule_id", "scope_space", "scope_region", "window_start", "space_id", "region_id", "rows", "n", "total", "last_ts",
-]
+PART_KEYS = ["rule_id", "scope_space", "scope_region", "window_start"]
+PART_SUMS = ["rows", "n", "total", "last_ts"]
+
 
+def _reading_sums() -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.count("reading").alias("n"),
+        F.sum("reading").alias("total"),
+        F.max(F.when(F.col("reading").isNotNull(), F.col("ts"))).alias("last_ts"),
+    ]
 
-def matched_parts(rules: Rules, readings: DataFrame, size: str | int = "1 minute", carry: tuple[str, ...] = ()) -> DataFrame:
-    """Sums of readings under each rule version that covered them at their time.
-    ``carry`` keeps columns of that version (``r_seq``, ``r_op``, ``r_threshold``).
 
-    A version in force for a whole window takes the rollup of its scope. One
-    that starts or ends inside the window takes single readings, so a change
-    of one rule costs nothing for the others.
-    """
-    whole = rules.match(
-        rollup(readings, size),
-        F.col("window_start"),
-        condition=F.col("valid_to").isNull() | (F.col("valid_to") >= window_end("window_start", size)),
-    )
-    parts = scope_columns(whole).select(*PART_COLUMNS, *carry)
-    partial = pin(rules.partial_windows(size))
-    changed = partial.count()
-    if not changed:
-        return parts
-    windows = broadcast_if_small(partial.select(F.col("p_window").alias("window_start")).distinct(), changed)
+def whole_windows(
+    rules: Rules, readings: DataFrame, size: str | int = "1 minute", carry: tuple[str, ...] = (), by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Sums of the windows that a rule version was in force in from start to
+    end, one row per version and window (and per value of the columns ``by``).
+    ``carry`` keeps columns of the version (``r_seq``, ``r_op``, ``r_threshold``)."""
     timed = readings.where(F.col("ts").isNotNull()).withColumn("window_start", window_start("ts", size))
-    probed = timed.join(windows, "window_start", "left_semi").withColumn("p_probe", F.explode(F.array(*rules.probes())))
-    in_force = (F.col("valid_from") <= F.col("ts")) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
-    same = (F.col("p_probe") == F.col("p_key")) & (F.col("window_start") == F.col("p_window")) & in_force
-    has = F.col("reading").isNotNull()
-    single = scope_columns(probed.join(broadcast_if_small(partial, changed), same)).select(
-        *PART_COLUMNS[:6],
-        F.lit(1).cast("long").alias("rows"),
-        has.cast("long").alias("n"),
-        F.col("reading").alias("total"),
-        F.when(has, F.col("ts")).alias("last_ts"),
-        *carry,
-    )
-    return parts.unionByName(single)
+    sums = rules.by_scope(timed).groupBy("scope", "window_start", *by).agg(*_reading_sums())
+    lasts = F.col("valid_to").isNull() | (F.col("valid_to") >= window_end("window_start", size))
+    matched = rules.match_scopes(sums, F.col("window_start"), lasts)
+    return scope_columns(matched).select(*PART_KEYS, *by, *PART_SUMS, *carry)
+
+
+def changed_windows(
+    rules: Rules, readings: DataFrame, size: str | int = "1 minute", carry: tuple[str, ...] = (), by: tuple[str, ...] = ()
+) -> DataFrame | None:
+    """Sums of the windows that a rule version was in force in for a part only,
+    in several rows per version and window; None if there are no such windows.
+
+    The part is made up of whole minutes and seconds, whose readings are summed
+    once per scope, and of the readings in the seconds of the change.
+    """
+    micros = interval_micros(size)
+    finer = [s for s in ("1 minute", "1 second") if interval_micros(s) < micros and micros % interval_micros(s) == 0]
+    parts = []
+    for step, inner in zip([size, *finer], [*finer, None]):
+        partial, changed = rules.partial_windows(step)
+        if not changed:
+            break
+        timed = readings.where(F.col("ts").isNotNull()).withColumn("step", window_start("ts", step))
+        steps = partial.select(F.col("p_key").alias("scope"), F.col("p_window").alias("step")).distinct()
+        probed = timed.withColumn("scope", F.explode(F.array(*reading_probes(rules.index().groups))))
+        scoped = probed.join(broadcast_if_small(steps, changed), ["scope", "step"], "left_semi")
+        since = window_start("ts", inner) if inner else F.col("ts")
+        sums = scoped.groupBy("scope", "step", since.alias("since"), *by).agg(*_reading_sums())
+        until = window_end("since", inner) if inner else F.timestamp_micros(F.unix_micros("since") + F.lit(1))
+        same = (F.col("scope") == F.col("p_key")) & (F.col("step") == F.col("p_window"))
+        in_force = (F.col("valid_from") <= F.col("since")) & (F.col("valid_to").isNull() | (until <= F.col("valid_to")))
+        matched = sums.join(broadcast_if_small(partial, changed), same & in_force)
+        parts.append(
+            scope_columns(matched.withColumn("window_start", window_start("step", size))).select(*PART_KEYS, *by, *PART_SUMS, *carry)
+        )
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def matched_parts(
+    rules: Rules, readings: DataFrame, size: str | int = "1 minute", carry: tuple[str, ...] = (), by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Sums of readings under each rule version that covered them at their time."""
+    whole, changed = whole_windows(rules, readings, size, carry, by), changed_windows(rules, readings, size, carry, by)
+    return whole if changed is None else whole.unionByName(changed)
+
+
+def averaged(sums: DataFrame, size: str | int, carry: list[str] = ()) -> DataFrame:
+    """Sums per rule scope and window as aggregates: with the window's end, and
+    the value total / n (NULL for n = 0)."""
+    value = F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("value")
+    return sums.select(*PART_KEYS, *carry, window_end("window_start", size).alias("window_end"), "rows", "n", "total", value, "last_ts")
 
 
 def window_aggregates_as_of(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
     """Per rule scope and window: rows, n, total, value and last_ts of the
-    readings matched by the versions in force at each reading's time."""
-    return merge_parts(matched_parts(rules, readings, size), size)
+    readings matched by the versions in force at each reading's time.
+
+    A version in force for a whole window is the only one of its rule there, so
+    only windows in which a rule changed are merged.
+    """
+    whole, changed = averaged(whole_windows(rules, readings, size), size), changed_windows(rules, readings, size)
+    return whole if changed is None else whole.unionByName(merge_parts(changed, size))
 
 
 def fire_as_of(
@@ -357,7 +430,8 @@ def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | N
 def room_sums_as_of(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
     """Per rule scope, window, building and room: rows, n, total and last_ts of
     the readings matched by the versions in force at each reading's time."""
-    return matched_parts(rules, readings, size).groupBy(*PART_COLUMNS[:6]).agg(
+    room = ("space_id", "region_id")
+    return matched_parts(rules, readings, size, by=room).groupBy(*PART_KEYS, *room).agg(
         F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts")
     )
 
@@ -368,8 +442,14 @@ def alerts_as_of(
     size: str | int = "1 minute",
     check: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
-    """Historical replay: scopes as of each reading, checks as of window close."""
-    return fire_as_of(rules, window_aggregates_as_of(rules, readings, size), size, check)
+    """Historical replay: scopes as of each reading, checks as of window close.
+
+    The version in force for a whole window is also the one that judges it.
+    """
+    version = ("r_op", "r_threshold")
+    whole = averaged(whole_windows(rules, readings, size, version), size, version)
+    alerts, changed = alerts_from(whole.where("n > 0"), check), changed_windows(rules, readings, size)
+    return alerts if changed is None else alerts.unionByName(fire_as_of(rules, merge_parts(changed, size), size, check))
 
 
 def explained_alerts(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
@@ -438,6 +518,27 @@ class CurrentRules:
                 found.append(probed.join(side, F.col("_rs_probe") == F.col("_rs_vkey")).drop("_rs_probe", "_rs_vkey"))
         return reduce(DataFrame.unionByName, found)
 
+    def match_scopes(self, sums: DataFrame, spread: str = "window_start") -> DataFrame:
+        """Rows with a ``scope`` joined to the rules of that scope. ``spread``
+        names the column that tells rows of one scope apart."""
+        if not self.shapes:
+            return sums.join(self.side, F.lit(False))
+        small, large = split_by_size(self.shapes, broadcast_rows(sums.sparkSession))
+        found = []
+        for shapes, key, probe in ((small, rule_scope_key(), scope_probe()), (large, copied_scope_key(), scope_probe(spread))):
+            if shapes:
+                side = self.side.where(F.col("r_shape").isin(shapes)).withColumn("_rs_vkey", key)
+                side = broadcast_if_small(side, sum(self.shapes[s] for s in shapes))
+                found.append(sums.join(side, probe == F.col("_rs_vkey")).drop("_rs_vkey"))
+        return reduce(DataFrame.unionByName, found)
+
+    def match_windows(self, cells: DataFrame) -> DataFrame:
+        """Sums per building, room and window as one row per rule and window."""
+        sums = by_scope(cells, self.side, self.shapes).groupBy("scope", "window_start").agg(
+            F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts")
+        )
+        return self.match_scopes(sums)
+
     def check(self, aggregates: DataFrame) -> DataFrame:
         """Aggregates with the operator and threshold their rule has now;
         those whose rule is gone are left out."""
@@ -448,15 +549,10 @@ class CurrentRules:
         self.side.unpersist()
 
 
-def match_current(current_rules: DataFrame, parts: DataFrame) -> DataFrame:
-    """Rows joined to the current rules whose scope covers them."""
-    return CurrentRules(current_rules).match(parts)
-
-
 def window_aggregates_snapshot(current_rules: DataFrame, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
     """Aggregates of every reading under the given current rules."""
-    fanned = scope_columns(match_current(current_rules, rollup(readings, size)))
-    return merge_parts(fanned, size, carry=["r_op", "r_threshold"])
+    matched = scope_columns(CurrentRules(current_rules).match_windows(rollup(readings, size)))
+    return averaged(matched, size, carry=["r_op", "r_threshold"])
 
 
 def alerts_snapshot(
@@ -489,17 +585,15 @@ def proposed_rule(spark, applied_on: dict | None, operator: str, threshold: floa
 def silences(current_rules: DataFrame, readings: DataFrame, now: Column, hours: int) -> DataFrame:
     """Stretches of more than ``hours`` in which a current rule met no reading.
 
-    Readings are first rolled up to their earliest and latest time per building,
-    room and block of that many hours: a longer gap never lies within a block.
+    Readings are first rolled up to their earliest and latest time per rule scope
+    and block of that many hours: a longer gap never lies within a block.
     What remains per rule is bounded by the calendar.
     """
     seen = readings.where(F.col("ts").isNotNull() & F.col("reading").isNotNull())
-    blocks = seen.groupBy("space_id", "region_id", F.window("ts", f"{hours} hours").start.alias("block")).agg(
-        F.min("ts").alias("low"), F.max("ts").alias("high")
-    )
-    met = match_current(current_rules, blocks).groupBy(F.col("r_rule_id").alias("rule_id"), "block").agg(
-        F.min("low").alias("low"), F.max("high").alias("high")
-    )
+    matching = CurrentRules(current_rules)
+    block = window_start("ts", f"{hours} hours").alias("block")
+    blocks = by_scope(seen, matching.side, matching.shapes).groupBy("scope", block).agg(F.min("ts").alias("low"), F.max("ts").alias("high"))
+    met = matching.match_scopes(blocks, "block").select(F.col("r_rule_id").alias("rule_id"), "low", "high")
     rules = current_rules.where(F.col("ts") < now).select("rule_id", "scope_space", "scope_region", F.col("ts").alias("since"))
     times = (
         met.join(rules, "rule_id")

@@ -26,7 +26,7 @@ class Trials(Rules):
 
     def __init__(self, versions: DataFrame, *, bucket: str | int = "1 day") -> None:
         self.bucket = bucket
-        self._versions, self._index, self._active = versions, None, None
+        self._versions, self._index, self._active, self._partial = versions, None, None, {}
 
 
 def with_previous(rules: Rules) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from rulestream.operators.alerting import matched_parts
 from rulestream.plans import alerting as pa
+from rulestream.plans.changelogs import rules_of
 from tests.tables import DEMO_READINGS, DEMO_RULES, empty_inputs, reading, rule_change, write
 
 WANT = {
@@ -83,3 +85,11 @@ def test_null_readings_count_nowhere_and_nan_never_fires(spark, folder):
     assert aggs["00:02"].n == 0 and aggs["00:02"].value is None and aggs["00:02"].last_ts is None
     alerts = pa.replay_alerting_as_of(spark, folder).collect()
     assert [a.window_start.strftime("%H:%M") for a in alerts] == ["00:00"]
+
+
+def test_a_rule_meets_one_row_per_window_however_many_rooms_it_covers(spark, folder):
+    write(spark, folder, "rule_changes", [rule_change(1, "ALL", True, "2022-01-30 00:00:00", {}, 5.0, ">=")])
+    readings = [reading("HQ", f"ROOM-{i % 50}", f"2022-01-31 00:0{i % 2}:00", float(i)) for i in range(200)]
+    write(spark, folder, "space_readings", readings)
+    sums = matched_parts(rules_of(spark, folder), pa.readings_of(spark, folder)).collect()
+    assert sorted((r.window_start.minute, r.n, r.total) for r in sums) == [(0, 100, 9900.0), (1, 100, 10000.0)]
