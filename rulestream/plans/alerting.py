@@ -186,8 +186,7 @@ def rule_match_stats(spark: SparkSession, folder: str) -> DataFrame:
     rules = rules_of(spark, folder)
     readings = readings_of(spark, folder)
     aggs = al.window_aggregates_as_of(rules, readings)
-    aggs = materialize(aggs)
-    alerts = al.fire_as_of(rules, aggs)
+    alerts = al.alerts_as_of(rules, readings)
     per_rule = aggs.groupBy("rule_id").agg(
         F.sum("rows").cast("long").alias("matched_rows"),
         F.count(F.when(F.col("n") > 0, 1)).alias("windows"),
