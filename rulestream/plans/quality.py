@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -71,11 +73,18 @@ def sensors_in_several_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_sensors_by_region_day(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Rows and an estimate of distinct sensors per region and UTC day (HyperLogLog++)."""
+    """Rows and an estimate of distinct sensors per region and UTC day (HyperLogLog).
+
+    Each sensor of a region and day enters the sketch once. A sketch grows with
+    the sensors it has seen, so the many regions with few sensors take little
+    memory. ``rsd`` is the estimate's relative standard deviation.
+    """
     m = read_table(spark, folder, "sensor_metrics")
-    return m.groupBy("region_id", day_of("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("sensor_id", rsd).alias("sensors")
-    )
+    per_sensor = m.groupBy("region_id", day_of("ts").alias("day"), "sensor_id").agg(F.count(F.lit(1)).alias("rows"))
+    log_size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
+    # Sketches pass over empty text, so it is given a first letter.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("s"), "sensor_id"), log_size)
+    return per_sensor.groupBy("region_id", "day").agg(F.sum("rows").alias("rows"), F.hll_sketch_estimate(sketch).alias("sensors"))
 
 
 def approx_reading_quantiles_by_space_day(spark: SparkSession, folder: str) -> DataFrame:

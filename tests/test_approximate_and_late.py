@@ -34,6 +34,13 @@ def test_distinct_sensors_within_five_percent(spark, data_root, tables):
         assert abs(got[k][1] - sensors) <= max(1, round(0.05 * sensors)), (k, got[k], sensors)
 
 
+def test_sensor_with_an_empty_name_is_counted(spark, folder):
+    write(spark, folder, "sensor_metrics", [metric(s, "A", "2022-01-31 00:00:00", 1.0) for s in ("", "", "s1")])
+    empty_inputs(spark, folder)
+    (row,) = pq.approx_distinct_sensors_by_region_day(spark, folder).collect()
+    assert (row.rows, row.sensors) == (3, 2)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_reading_quantiles_within_rank_error(spark, data_root, tables):
     folder = os.path.join(data_root, tables)

@@ -5,6 +5,7 @@ import os
 
 from rulestream.plans import alerting as pa
 from rulestream.plans import filtering as pf
+from rulestream.plans import quality as pq
 from rulestream.plans.changelogs import filters_of, rules_of
 from rulestream.operators import alerting as al
 
@@ -63,3 +64,10 @@ def test_reports_judge_each_metric_once_where_it_is_read(spark, data_root):
 def test_overlapping_rules_meet_in_equi_joins(spark, data_root):
     plan = _plan(pa.overlapping_rule_pairs(spark, os.path.join(data_root, "sf0.001")))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_distinct_sensors_keep_no_full_size_sketch_per_region(spark, data_root):
+    plan = _plan(pq.approx_distinct_sensors_by_region_day(spark, os.path.join(data_root, "sf0.001")))
+    assert "approx_count_distinct" not in plan
+    above = _ancestors(plan, "sensor_metrics.parquet")
+    assert "partial_count" in next(line for line in above if "Aggregate" in line)
