@@ -71,3 +71,9 @@ def test_distinct_sensors_keep_no_full_size_sketch_per_region(spark, data_root):
     assert "approx_count_distinct" not in plan
     above = _ancestors(plan, "sensor_metrics.parquet")
     assert "partial_count" in next(line for line in above if "Aggregate" in line)
+
+
+def test_lateness_sorts_rows_without_their_file_name(spark, data_root):
+    plan = _plan(pq.late_sensor_metrics(spark, os.path.join(data_root, "sf0.001")))
+    (window,) = [line for line in plan.splitlines() if "Window [" in line and "_arr_row" in line]
+    assert "_arr_file" not in window
