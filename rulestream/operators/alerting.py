@@ -550,9 +550,15 @@ class CurrentRules:
 
 
 def window_aggregates_snapshot(current_rules: DataFrame, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
-    """Aggregates of every reading under the given current rules."""
-    matched = scope_columns(CurrentRules(current_rules).match_windows(rollup(readings, size)))
-    return averaged(matched, size, carry=["r_op", "r_threshold"])
+    """Aggregates of every reading under the given current rules.
+
+    Readings are summed per window and scope right away: sums per building and
+    room would be nearly as many as the readings, and be shuffled once more.
+    """
+    rules = CurrentRules(current_rules)
+    timed = readings.where(F.col("ts").isNotNull()).withColumn("window_start", window_start("ts", size))
+    sums = by_scope(timed, rules.side, rules.shapes).groupBy("scope", "window_start").agg(*_reading_sums())
+    return averaged(scope_columns(rules.match_scopes(sums)), size, carry=["r_op", "r_threshold"])
 
 
 def alerts_snapshot(

@@ -51,6 +51,13 @@ def test_alerting_rolls_up_before_the_fanout(spark, data_root):
     assert any("partial_" in line for line in above[:first_exchange + 1])
 
 
+def test_snapshot_alerting_shuffles_readings_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    aggs = al.window_aggregates_snapshot(rules_of(spark, folder).current(), pa.readings_of(spark, folder))
+    above = _ancestors(_plan(aggs), "space_readings.parquet")
+    assert len([line for line in above if "Exchange" in line]) == 1
+
+
 def test_reports_judge_each_metric_once_where_it_is_read(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for report in (pf.filter_rejections, pf.filter_mode_differences, pf.filter_pass_rates):
