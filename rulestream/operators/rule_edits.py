@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rulestream.functions.checks import threshold_check
 from rulestream.functions.timecols import bucket_of
 from rulestream.operators import changelog as cl
-from rulestream.operators.alerting import Rules, matched_parts, rollup
+from rulestream.operators.alerting import Rules, changed_windows, rollup, whole_windows
 from rulestream.operators.sizing import counted_broadcast, materialize
 
 CHECKED = ["is_active", "scope_space", "scope_region", "operator", "threshold"]
@@ -36,14 +36,19 @@ def with_previous(rules: Rules) -> DataFrame:
     return cl.neighbour(rules.versions(), list(cl.RULE_IDENTITY), ["ts", "seq"], hour, ["seq", *CHECKED], "prev", "previous_")
 
 
+def _kept_scope() -> Column:
+    """Whether an edit left its rule's scope as it was."""
+    return F.col("scope_space").eqNullSafe(F.col("previous_scope_space")) & F.col("scope_region").eqNullSafe(
+        F.col("previous_scope_region")
+    )
+
+
 def _trials(edits: DataFrame) -> DataFrame:
     """The scopes to try over each version's time. ``rule_id`` says for whom a
     scope is tried: ``new``, ``old``, or ``both`` where the edit kept it, so
     that both are judged by the very same averages."""
     active, before = F.col("is_active"), F.coalesce("previous_is_active", F.lit(False))
-    same = F.col("scope_space").eqNullSafe(F.col("previous_scope_space")) & F.col("scope_region").eqNullSafe(
-        F.col("previous_scope_region")
-    )
+    same = _kept_scope()
 
     def trial(side: str, when: Column, prefix: str = "") -> Column:
         scope = [F.col(prefix + c).alias(c) for c in ("scope_space", "scope_region")]
@@ -68,27 +73,46 @@ def impact(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> D
 
     Only readings of the time in which the change was in force count. Windows
     compare by start, also where the edit moved the scope. Deletes fire nowhere.
+
+    A window in which the change was in force from start to end has its full
+    sums at once, so it is judged and counted where it is matched. Only windows
+    of edits that moved the scope meet by start, and of those only the ones that fire.
     """
     edits = materialize(with_previous(rules), "rule_edits")
-    parts = matched_parts(Trials(_trials(edits), bucket=rules.bucket), readings, size, carry=("r_seq",))
+    trials = Trials(_trials(edits), bucket=rules.bucket)
+    names = [c for name in ("is_active", "operator", "threshold") for c in (name, "previous_" + name)]
+    moved = F.col("is_active") & F.coalesce("previous_is_active", F.lit(False)) & ~_kept_scope()
+    checks = counted_broadcast(edits.select("seq", *names, moved.alias("moved")))
 
     def sums(side: str) -> list[Column]:
         mine = F.col("rule_id") != ("old" if side == "new" else "new")
-        return [F.sum(F.when(mine, F.col(c))).alias(f"{side}_{c}") for c in ("n", "total")]
-
-    windows = parts.groupBy(F.col("r_seq").alias("seq"), "window_start").agg(*sums("new"), *sums("old"))
-    checks = edits.select("seq", *[c for name in ("is_active", "operator", "threshold") for c in (name, "previous_" + name)])
+        return [F.when(mine, F.col(c)).alias(f"{side}_{c}") for c in ("n", "total")]
 
     def fires(side: str, prefix: str = "") -> Column:
         value = F.when(F.col(f"{side}_n") > 0, F.col(f"{side}_total") / F.col(f"{side}_n"))
         met = threshold_check(F.col(prefix + "operator"), value, F.col(prefix + "threshold"))
         return F.coalesce(F.col(prefix + "is_active"), F.lit(False)) & met
 
-    judged = windows.join(counted_broadcast(checks), "seq").select("seq", fires("new").alias("new"), fires("old", "previous_").alias("old"))
-    counts = judged.where("new or old").groupBy("seq").agg(
-        F.count_if(F.expr("new and old")).alias("kept"),
-        F.count_if(F.expr("new and not old")).alias("gained"),
-        F.count_if(F.expr("old and not new")).alias("lost"),
+    def judged(windows: DataFrame, meets: Column) -> DataFrame:
+        """Windows that fire; ``meets`` is the start of one whose two sides are in separate rows."""
+        both = [fires("new").alias("new"), fires("old", "previous_").alias("old")]
+        return windows.join(checks, "seq").select("seq", meets.alias("meets"), *both).where("new or old")
+
+    def sided(parts: DataFrame) -> DataFrame:
+        return parts.select(F.col("r_seq").alias("seq"), "window_start", *sums("new"), *sums("old"))
+
+    fired = judged(sided(whole_windows(trials, readings, size, ("r_seq",))), F.when(F.col("moved"), F.col("window_start")))
+    changed = changed_windows(trials, readings, size, ("r_seq",))
+    if changed is not None:
+        added = [F.sum(c).alias(c) for c in ("new_n", "new_total", "old_n", "old_total")]
+        merged = sided(changed).groupBy("seq", "window_start").agg(*added)
+        fired = fired.unionByName(judged(merged, F.lit(None).cast("timestamp")))
+    met = fired.groupBy("seq", "meets").agg(
+        F.count_if("new").alias("new"), F.count_if("old").alias("old"), F.count_if(F.expr("new and old")).alias("both")
+    )
+    kept = F.when(F.col("meets").isNull(), F.col("both")).otherwise(F.least("new", "old"))
+    counts = met.withColumn("kept", kept).groupBy("seq").agg(
+        F.sum("kept").alias("kept"), F.sum(F.col("new") - F.col("kept")).alias("gained"), F.sum(F.col("old") - F.col("kept")).alias("lost")
     )
     none = F.lit(0).cast("long")
     return edits.join(counts, "seq", "left").select(

@@ -90,3 +90,15 @@ def test_empty_tables(spark, folder):
     write(spark, folder, "rule_changes", [])
     assert rule_change_impact(spark, folder).isEmpty()
     assert propose_room_rules(spark, folder).isEmpty()
+
+
+def test_impact_counts_whole_windows_without_shuffling_them(spark, folder):
+    write(spark, folder, "rule_changes", [
+        rule_change(1, "r", True, "2022-01-10 10:00:00", {"spaceID": "a"}, 10.0, ">="),
+        rule_change(2, "r", True, "2022-01-10 10:02:00", {"spaceID": "a"}, 20.0, ">="),
+    ])
+    write(spark, folder, "space_readings", [reading("a", "1", f"2022-01-10 10:0{m}:10", 15.0) for m in range(4)])
+    impact = rule_change_impact(spark, folder)
+    assert sorted((r.seq, r.kept, r.gained, r.lost) for r in impact.collect()) == [(1, 0, 2, 0), (2, 0, 0, 2)]
+    shuffles = [line for line in impact._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hash" in line]
+    assert shuffles and not any("seq#" in line and "window_start#" in line for line in shuffles)
