@@ -299,13 +299,7 @@ def merge_parts(fanned: DataFrame, size: str | int, carry: list[str] = ()) -> Da
     add, the latest time is the maximum, and value is total / n (NULL for
     n = 0). ``carry`` keeps columns fixed per rule, such as its check."""
     keys = [*PART_KEYS, *carry]
-    merged = fanned.groupBy(*keys).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("n").alias("n"),
-        F.sum("total").alias("total"),
-        F.max("last_ts").alias("last_ts"),
-    )
-    return averaged(merged, size, carry)
+    return averaged(fanned.groupBy(*keys).agg(*_added_sums()), size, carry)
 
 
 PART_KEYS = ["rule_id", "scope_space", "scope_region", "window_start"]
@@ -321,6 +315,10 @@ def _reading_sums() -> list[Column]:
     ]
 
 
+def _added_sums() -> list[Column]:
+    return [*[F.sum(c).alias(c) for c in ("rows", "n", "total")], F.max("last_ts").alias("last_ts")]
+
+
 def whole_windows(
     rules: Rules, readings: DataFrame, size: str | int = "1 minute", carry: tuple[str, ...] = (), by: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -328,9 +326,13 @@ def whole_windows(
     end, one row per version and window (and per value of the columns ``by``).
     ``carry`` keeps columns of the version (``r_seq``, ``r_op``, ``r_threshold``)."""
     sums = rules.by_scope(in_windows(readings, size)).groupBy("scope", "window_start", *by).agg(*_reading_sums())
+    return scope_columns(_in_force_throughout(rules, sums, size)).select(*PART_KEYS, *by, *PART_SUMS, *carry)
+
+
+def _in_force_throughout(rules: Rules, sums: DataFrame, size: str | int) -> DataFrame:
+    """Sums per scope and window with each rule version in force from its start to its end."""
     lasts = F.col("valid_to").isNull() | (F.col("valid_to") >= window_end("window_start", size))
-    matched = rules.match_scopes(sums, F.col("window_start"), lasts)
-    return scope_columns(matched).select(*PART_KEYS, *by, *PART_SUMS, *carry)
+    return rules.match_scopes(sums, F.col("window_start"), lasts)
 
 
 def changed_windows(
@@ -396,18 +398,22 @@ def fire_as_of(
     aggregates: DataFrame,
     size: str | int = "1 minute",
     check: Callable[[Column, Column], Column] | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Alerts: aggregates with n > 0 whose value meets the active version of
     their rule in force when the window closes (``from < end <= until``)."""
     live = aggregates.where(F.col("n") > 0)
     at = F.timestamp_micros(F.unix_micros(F.col("window_end")) - F.lit(1))
     joined = rules.check_at(live, at)
-    return alerts_from(joined, check)
+    return alerts_from(joined, check, keep)
 
 
-def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | None) -> DataFrame:
+def alerts_from(
+    joined: DataFrame, check: Callable[[Column, Column], Column] | None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Aggregates joined with a rule version (``r_op``, ``r_threshold``) that
-    fire, as alert rows. ``check(value, threshold)`` replaces the operator."""
+    fire, as alert rows. ``check(value, threshold)`` replaces the operator;
+    ``keep`` names further columns to return."""
     value, threshold = F.col("value"), F.col("r_threshold")
     fires = (
         threshold_check(F.col("r_op"), value, threshold)
@@ -426,16 +432,38 @@ def alerts_from(joined: DataFrame, check: Callable[[Column, Column], Column] | N
         "n",
         F.col("r_op").alias("operator"),
         F.col("r_threshold").alias("threshold"),
+        *keep,
     )
 
 
-def room_sums_as_of(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
-    """Per rule scope, window, building and room: rows, n, total and last_ts of
-    the readings matched by the versions in force at each reading's time."""
-    room = ("space_id", "region_id")
-    return matched_parts(rules, readings, size, by=room).groupBy(*PART_KEYS, *room).agg(
-        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts")
-    )
+ROOM = ("space_id", "region_id")
+
+
+def _with_rooms(per_room: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums per building and room added up per ``keys``, with those that have
+    non-null readings as the array ``rooms``."""
+    room = F.struct(*ROOM, F.col("n").alias("room_n"), F.col("total").alias("room_total"))
+    return per_room.groupBy(*keys).agg(*_added_sums(), F.collect_list(F.when(F.col("n") > 0, room)).alias("rooms"))
+
+
+def alerts_by_room(rules: Rules, readings: DataFrame, size: str | int = "1 minute") -> DataFrame:
+    """As-of alerts, one row for each building and room of their non-null
+    readings, with that room's ``room_n`` and ``room_total``.
+
+    Readings are shuffled by window alone. The rooms of a scope and window then
+    travel as one array through matching and checking, and become rows only for
+    alerts, so nothing that grows with rules times readings is shuffled or written.
+    """
+    version = ("r_op", "r_threshold")
+    timed = in_windows(readings, size).repartition("window_start")
+    per_room = rules.by_scope(timed).groupBy("scope", "window_start", *ROOM).agg(*_reading_sums())
+    whole = _in_force_throughout(rules, _with_rooms(per_room, ["scope", "window_start"]), size)
+    whole = averaged(scope_columns(whole), size, [*version, "rooms"])
+    alerts, changed = alerts_from(whole.where("n > 0"), None, ("rooms",)), changed_windows(rules, readings, size, by=ROOM)
+    if changed is not None:
+        merged = _with_rooms(changed.groupBy(*PART_KEYS, *ROOM).agg(*_added_sums()), PART_KEYS)
+        alerts = alerts.unionByName(fire_as_of(rules, averaged(merged, size, ["rooms"]), size, keep=("rooms",)))
+    return alerts.withColumn("room", F.explode("rooms")).select(*ALERT_COLUMNS, "room.*")
 
 
 def alerts_as_of(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from rulestream.functions.timecols import day_of
 from rulestream.operators import alerting as al
-from rulestream.operators.sizing import materialize
 from rulestream.plans.changelogs import rules_of
 from rulestream.session import new_run_dir
 from rulestream.sources.tables import land, read_table
@@ -118,36 +117,20 @@ def alert_contributions_by_room(spark: SparkSession, folder: str) -> DataFrame:
 
     Shows which rooms drove the average of a rule that covers many: ``n`` and
     ``value`` are the room's readings and their mean, ``alert_n`` and
-    ``alert_value`` the alert's own. The sums per room are written once; the
-    alerts are built from them.
+    ``alert_value`` the alert's own.
     """
-    rules = rules_of(spark, folder)
-    rooms = materialize(al.room_sums_as_of(rules, readings_of(spark, folder)), "room_sums")
-    alerts = al.fire_as_of(rules, al.merge_parts(rooms, "1 minute"))
-    alert = alerts.select(
-        *[F.col(c).alias(f"a_{c}") for c in ("rule_id", "scope_space", "scope_region", "window_start")],
-        F.col("n").alias("alert_n"),
-        F.col("value").alias("alert_value"),
-        "operator",
-        "threshold",
-    )
-    same = (
-        (F.col("rule_id") == F.col("a_rule_id"))
-        & (F.col("window_start") == F.col("a_window_start"))
-        & F.col("scope_space").eqNullSafe(F.col("a_scope_space"))
-        & F.col("scope_region").eqNullSafe(F.col("a_scope_region"))
-    )
-    return rooms.where("n > 0").join(alert, same).select(
+    alerts = al.alerts_by_room(rules_of(spark, folder), readings_of(spark, folder))
+    return alerts.select(
         "rule_id",
         "scope_space",
         "scope_region",
         "window_start",
         "space_id",
         "region_id",
-        "n",
-        (F.col("total") / F.col("n")).alias("value"),
-        "alert_n",
-        "alert_value",
+        F.col("room_n").alias("n"),
+        (F.col("room_total") / F.col("room_n")).alias("value"),
+        F.col("n").alias("alert_n"),
+        F.col("value").alias("alert_value"),
         "operator",
         "threshold",
     )

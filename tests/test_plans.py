@@ -84,3 +84,9 @@ def test_lateness_sorts_rows_without_their_file_name(spark, data_root):
     plan = _plan(pq.late_sensor_metrics(spark, os.path.join(data_root, "sf0.001")))
     (window,) = [line for line in plan.splitlines() if "Window [" in line and "_arr_row" in line]
     assert "_arr_file" not in window
+
+
+def test_rooms_of_alerts_take_one_shuffle_of_readings(spark, data_root):
+    plan = _plan(pa.alert_contributions_by_room(spark, os.path.join(data_root, "sf0.001")))
+    above = _ancestors(plan, "space_readings.parquet")
+    assert len([line for line in above if "Exchange" in line]) == 1
