@@ -114,11 +114,19 @@ def scope_probe(spread: str | None = None) -> Column:
 def by_scope(facts: DataFrame, rules: DataFrame, shapes: dict[str, int]) -> DataFrame:
     """Facts with ``space_id`` and ``region_id`` once for each ``scope`` that
     covers them. ``shapes`` counts the rules per scope shape; if they are few,
-    scopes that no rule names are left out."""
+    scopes that no rule names are left out. Where rules are versions, so are facts
+    from before a scope's first version or after its last."""
     scoped = facts.withColumn("scope", F.explode(F.array(*reading_probes(shapes or SHAPES))))
     if not 0 < sum(shapes.values()) <= broadcast_rows(facts.sparkSession):
         return scoped
-    return scoped.join(F.broadcast(rules.select(rule_scope_key().alias("scope")).distinct()), "scope", "left_semi")
+    named = rules.select(rule_scope_key().alias("named"), *[c for c in ("valid_from", "valid_to") if c in rules.columns])
+    if "valid_from" not in named.columns:
+        return scoped.join(F.broadcast(named.distinct()), F.col("scope") == F.col("named"), "left_semi")
+    # A bound stays open if it is open for any version.
+    since = F.when(F.count("valid_from") == F.count(F.lit(1)), F.min("valid_from")).alias("since")
+    until = F.when(F.count("valid_to") == F.count(F.lit(1)), F.max("valid_to")).alias("until")
+    used = (F.col("since").isNull() | (F.col("ts") >= F.col("since"))) & (F.col("until").isNull() | (F.col("ts") < F.col("until")))
+    return scoped.join(F.broadcast(named.groupBy("named").agg(since, until)), (F.col("scope") == F.col("named")) & used, "left_semi")
 
 
 def scope_shape(space: Column, region: Column) -> Column:
@@ -353,6 +361,9 @@ def changed_windows(
             break
         timed = readings.where(F.col("ts").isNotNull()).withColumn("step", window_start("ts", step))
         steps = partial.select(F.col("p_key").alias("scope"), F.col("p_window").alias("step")).distinct()
+        if changed <= broadcast_rows(readings.sparkSession):
+            # Most readings are in no such step: leave them out before they are repeated per scope.
+            timed = timed.join(F.broadcast(steps.select("step").distinct()), "step", "left_semi")
         probed = timed.withColumn("scope", F.explode(F.array(*reading_probes(rules.index().groups))))
         scoped = probed.join(broadcast_if_small(steps, changed), ["scope", "step"], "left_semi")
         since = window_start("ts", inner) if inner else F.col("ts")

@@ -93,3 +93,15 @@ def test_a_rule_meets_one_row_per_window_however_many_rooms_it_covers(spark, fol
     write(spark, folder, "space_readings", readings)
     sums = matched_parts(rules_of(spark, folder), pa.readings_of(spark, folder)).collect()
     assert sorted((r.window_start.minute, r.n, r.total) for r in sums) == [(0, 100, 9900.0), (1, 100, 10000.0)]
+
+
+def test_readings_outside_the_time_of_a_scope_are_not_summed_for_it(spark, folder):
+    write(spark, folder, "rule_changes", [
+        rule_change(1, "r", True, "2022-01-10 10:00:00", {"spaceID": "a"}, 1.0, ">="),
+        rule_change(2, "r", True, "2022-01-10 10:05:00", {"spaceID": "b"}, 1.0, ">="),
+    ])
+    clocks = ("09:59:59", "10:00:00", "10:04:59", "10:05:00")
+    write(spark, folder, "space_readings", [reading(s, "1", f"2022-01-10 {c}", 2.0) for s in "ab" for c in clocks])
+    summed = rules_of(spark, folder).by_scope(pa.readings_of(spark, folder))
+    found = summed.selectExpr("scope.a", "date_format(ts, 'HH:mm:ss') AS clock").collect()
+    assert sorted(tuple(r) for r in found) == [("a", "10:00:00"), ("a", "10:04:59"), ("b", "10:05:00")]
